@@ -99,7 +99,8 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
     """Add one typed column per field and a ``reason`` column to ``df``.
 
     ``reason`` is NULL for an accepted line. Typed columns are only meaningful
-    on accepted lines. The ssid field, if any, must be named ``ssid``; its
+    on accepted lines. An optional field also gets ``<name>_given``, false
+    when the key was absent or null and the default was used. The ssid field, if any, must be named ``ssid``; its
     site and start parts are checked and returned as ``site_id`` and
     ``start_s``.
     """
@@ -152,6 +153,7 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
             values[f.name] = F.when(strict_present, value).otherwise(
                 F.lit(f.default).cast(_SPARK_TYPES[f.kind])
             )
+            values[f"{f.name}_given"] = F.coalesce(strict_present, F.lit(False))
             value_ok.append(~strict_present | ok)
 
     out = dict(values)
@@ -161,8 +163,8 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
             F.when(strict, values["ssid"]).otherwise(F.col("_lenient.ssid"))
         )
         parts = F.split(values["ssid"], ":", -1)
-        out["site_id"] = F.element_at(parts, 2).try_cast("int")
-        out["start_s"] = F.element_at(parts, 3).try_cast("bigint")
+        out["site_id"] = F.try_element_at(parts, F.lit(2)).try_cast("int")
+        out["start_s"] = F.try_element_at(parts, F.lit(3)).try_cast("bigint")
         value_ok.append(out["site_id"].isNotNull())
         value_ok.append(F.coalesce(out["start_s"].between(0, MAX_EPOCH_S), F.lit(False)))
 

@@ -17,8 +17,8 @@ def is_valid_ssid(ssid: Column) -> Column:
     """True when the key has exactly three parts and the last two are
     base-10 integers that fit a bigint. NULL keys are not valid."""
     parts = ssid_parts(ssid)
-    site = F.element_at(parts, 2)
-    start = F.element_at(parts, 3)
+    site = F.try_element_at(parts, F.lit(2))
+    start = F.try_element_at(parts, F.lit(3))
     ok = (
         (F.size(parts) == 3)
         & site.rlike(INTEGER_TEXT)
@@ -36,9 +36,9 @@ def visitor_of(ssid: Column) -> Column:
 
 def site_of(ssid: Column) -> Column:
     """Second part of a key as an int; NULL when it does not fit."""
-    return F.element_at(ssid_parts(ssid), 2).try_cast("int")
+    return F.try_element_at(ssid_parts(ssid), F.lit(2)).try_cast("int")
 
 
 def start_of(ssid: Column) -> Column:
     """Third part of a key as a bigint; NULL when it does not fit."""
-    return F.element_at(ssid_parts(ssid), 3).try_cast("bigint")
+    return F.try_element_at(ssid_parts(ssid), F.lit(3)).try_cast("bigint")

@@ -75,9 +75,10 @@ def _keep_when(parsed: DataFrame, condition, columns: list) -> DataFrame:
     )
 
 
-def accepted(parsed: DataFrame, log: str) -> DataFrame:
-    """Clean rows of a parsed log, in the clean table's column order."""
-    return _keep_when(parsed, F.col("reason").isNull(), CLEAN_COLUMNS[log])
+def accepted(parsed: DataFrame, log: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows of a parsed log, in the clean table's column order, plus
+    any ``extra`` columns of the parse result (such as ``received_at``)."""
+    return _keep_when(parsed, F.col("reason").isNull(), [*CLEAN_COLUMNS[log], *extra])
 
 
 def rejected(parsed: DataFrame, log: str) -> DataFrame:

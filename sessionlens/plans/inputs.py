@@ -33,8 +33,8 @@ class CleanLogs:
             self._parsed[log] = parse_log(self.landing(log), log)
         return self._parsed[log]
 
-    def clean(self, log: str) -> DataFrame:
-        return accepted(self.parsed(log), log)
+    def clean(self, log: str, extra: tuple[str, ...] = ()) -> DataFrame:
+        return accepted(self.parsed(log), log, extra)
 
     def rejects(self, log: str) -> DataFrame:
         return rejected(self.parsed(log), log)
