@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import analytics, sessions
+from sessionlens.operators import analytics, approx, models, sessions
 from sessionlens.plans.inputs import CleanLogs
 
 HEAVY_THRESHOLD = 100
@@ -120,3 +120,36 @@ def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue per site with its running total."""
     return analytics.cumulative_revenue(_facts(spark, data_dir))
+
+
+# The final day: sessions starting at or after this instant are scored.
+SCORING_START = datetime(2024, 3, 12, tzinfo=timezone.utc)
+
+
+def approx_hourly_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct sessions and visitors per start hour and site."""
+    return approx.hourly_uniques(CleanLogs(spark, data_dir).sessions)
+
+
+def revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue percentiles per site."""
+    return approx.revenue_quantiles(CleanLogs(spark, data_dir).orders)
+
+
+def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate feature medians per site and ad."""
+    return approx.feature_medians(CleanLogs(spark, data_dir).features)
+
+
+def conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion probability of each final-day session from a model trained
+    on the earlier days."""
+    logs = CleanLogs(spark, data_dir)
+    inputs = models.session_inputs(logs.facts, logs.features)
+    return models.conversion_scores(inputs, int(SCORING_START.timestamp()))
+
+
+def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour clusters of sessions by their averaged features."""
+    logs = CleanLogs(spark, data_dir)
+    return models.behaviour_clusters(models.session_inputs(logs.facts, logs.features))
