@@ -53,11 +53,12 @@ def parse_log(landing: DataFrame, log: str) -> DataFrame:
     if log not in LOG_NAMES:
         raise ValueError(f"unknown log {log!r}")
     parsed = parse_fields(landing, LOG_FIELDS[log])
+    ok = F.col("reason").isNull()
     return parsed.withColumns(
         {
             "st_s": F.col("st"),
-            "st_hour": hour_label(F.col("st")),
-            "start_hour": hour_label(F.col("start_s")),
+            "st_hour": F.when(ok, hour_label(F.col("st"))),
+            "start_hour": F.when(ok, hour_label(F.col("start_s"))),
         }
     )
 
