@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.functions.keys import visitor_of
 from sessionlens.functions.money import as_money, sum_cents
 from sessionlens.schemas import NO_FEATURES_AD
 
@@ -153,3 +154,33 @@ def order_totals(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         F.coalesce("has_session", F.lit(False)).alias("has_session"),
         "revenue_cents",
     )
+
+
+def session_key_directory(sessions: DataFrame, orders: DataFrame, features: DataFrame) -> DataFrame:
+    """Every distinct ssid of the three clean tables, split into visitor,
+    site and start, with the tables it appears in.
+
+    The keys of each table are reduced map-side, unioned with a per-table
+    flag, and folded once more by key."""
+    flagged = None
+    for name, df in (("in_sessions", sessions), ("in_orders", orders), ("in_features", features)):
+        keys = df.select("ssid", "site_id", "start_s", "start_hour").distinct().withColumn(
+            "table", F.lit(name)
+        )
+        flagged = keys if flagged is None else flagged.unionByName(keys)
+    folded = flagged.groupBy("ssid").agg(
+        F.min("site_id").alias("site_id"),
+        F.min("start_s").alias("start_s"),
+        F.min("start_hour").alias("start_hour"),
+        *[F.max(F.col("table") == t).alias(t) for t in ("in_sessions", "in_orders", "in_features")],
+    )
+    return folded.select(
+        "ssid",
+        visitor_of(F.col("ssid")).alias("visitor"),
+        "site_id",
+        "start_s",
+        "start_hour",
+        "in_sessions",
+        "in_orders",
+        "in_features",
+    )
