@@ -27,8 +27,13 @@ def test_publish_twice_keeps_rows(spark, small_dir):
     for _ in range(2):
         got = {r.target: r.rows for r in jobs.run_reports(spark, clean_dir, os.path.join(root, "out"), url).collect()}
         assert got == {"report_tsv": 4, "report_serving": 4, "stats_tsv": 3, "stats_serving": 3}
-    served = storage.read_jdbc(spark, url, jobs.REPORT_TABLE).orderBy("start_hour", "site_id", "ad").collect()
-    assert [r.ad for r in served] == ["1", "-3", "-1", "2"] or len(served) == 4
+    served = {tuple(r) for r in storage.read_jdbc(spark, url, jobs.REPORT_TABLE).collect()}
+    assert served == {
+        ("2024-01-01 00:00", 1, 1, "1", "Chrome", 2, 1, 2, 30.3),
+        ("2024-01-01 01:00", 1, 1, "2", "IE", 1, 1, 1, 40.0),
+        ("2024-01-01 01:00", 2, 2, "-3", "Unknown", 1, 1, 1, 5.0),
+        ("2024-01-01 01:00", 2, 2, "-1", "NA", 1, 0, 2, 0.0),
+    }
 
 
 def test_store_key_clash_fails_before_writing(spark):
