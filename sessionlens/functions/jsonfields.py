@@ -127,9 +127,26 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
             ),
         }
     ).drop("_v")
-    tagged = fields_df.withColumns(
-        {f"_t_{n}": F.schema_of_variant(F.col("_s")[n]) for n in names}
+    # Type names of all wanted keys from one schema string,
+    # "OBJECT<k1: T1, k2: T2, ...>" with the keys in sorted order (absent and
+    # null keys both read VOID). A nested value makes the string ambiguous to
+    # split, so such a line, or any key that does not line up, falls back to
+    # one schema_of_variant call per key.
+    with_schema = fields_df.withColumn(
+        "_schema", F.schema_of_variant(F.to_variant_object(F.col("_s")))
     )
+    inner = F.expr("substring(_schema, 8, length(_schema) - 8)")
+    split_schema = with_schema.withColumns(
+        {"_simple": F.instr(inner, "<") == 0, "_entries": F.split(inner, ", ")}
+    )
+    tags = {}
+    for i, n in enumerate(sorted(names), start=1):
+        entry = F.try_element_at(F.col("_entries"), F.lit(i))
+        lined_up = F.col("_simple") & F.startswith(entry, F.lit(f"{n}: "))
+        tags[f"_t_{n}"] = F.when(F.col("_s").isNull(), F.lit(None).cast("string")).when(
+            lined_up, F.substring(entry, len(n) + 3, 64)
+        ).otherwise(F.schema_of_variant(F.col("_s")[n]))
+    tagged = split_schema.withColumns(tags)
 
     strict = F.col("_s").isNotNull()
     len_ok = F.col("_lenient").isNotNull() & F.col("_lenient._corrupt").isNull()

@@ -37,6 +37,9 @@ SESSION_CASES = [
     ('{"st":1704067210,"gr":"1","source":"web","ssid":"u1:1:1704067200"}', "bad_value", None),
     ('{"st":1704067210,"gr":1,"source":7,"ssid":"u1:1:1704067200"}', "bad_value", None),
     ('{"st":1704067210,"gr":1,"source":"web","ssid":"u1:1:-5"}', "bad_value", None),
+    ('{"st":1704067210,"gr":{"a":1,"b":2},"source":"web","ssid":"u1:1:1704067200"}', "bad_value", None),
+    ('{"st":1704067210,"browser":["IE","x"],"gr":1,"source":"web","ssid":"u1:1:1704067200"}', "bad_value", None),
+    ('{"st":1704067210,"gr":1,"source":"web","ssid":"u1:1:1704067200","extra":{"a":[1,2]}}', None, "Unknown"),
 ]
 
 ORDER_CASES = [
