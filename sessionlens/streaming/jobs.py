@@ -6,11 +6,15 @@ stopped and started again at any point: a restart resumes at the first file
 not yet committed. Each run here uses ``availableNow``: it processes what
 has landed so far, in micro-batches, and stops.
 
-Exactly-once output comes from two sinks:
+Exactly-once output comes from three sinks:
   * the Parquet file sink, whose commit log makes appended rows visible
     exactly once (clean rows, rejects, late orders);
-  * a complete-mode aggregate written by ``foreachBatch`` with overwrite,
-    which is idempotent when a batch is replayed after a failure.
+  * per-key state (kept session rows, per-session ad and order totals) in
+    update mode: each micro-batch emits only the keys it changed, which are
+    upserted into a bucketed table (``state_table.merge_by_key``), so a batch
+    costs what it touches, not the whole table;
+  * small complete-mode aggregates (per site and ad, per arrival hour)
+    rewritten by ``foreachBatch``; both are idempotent when a batch replays.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.timefmt import hour_label
 from sessionlens.operators import clean, reports, sessions
 from sessionlens.schemas import FEATURES, LANDING_SCHEMA, LOG_NAMES, REASONS, REPORT_KEYS
+from sessionlens.streaming.state_table import merge_by_key, read_state
 
 FILES_PER_BATCH = 4
 
@@ -73,6 +78,22 @@ def _overwrite_each_batch(df: DataFrame, path: str, checkpoint: str, name: str):
     )
 
 
+def _upsert_each_batch(df: DataFrame, path: str, key: str, checkpoint: str, name: str):
+    """Keep an update-mode per-key aggregate as a bucketed, upserted table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(batch, path, key)
+
+    return (
+        df.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 # ------------------------------------------------------------------ cleaning
 
 
@@ -142,7 +163,12 @@ def dedupe_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str
     """The de-duplicated sessions table, upserted by ssid: the kept row per
     key is the least (st_s, gr, browser, source) seen so far."""
     rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "sessions"), "sessions")
-    _run([_overwrite_each_batch(sessions.dedupe_sessions(rows), out_path, checkpoint, "dedupe")])
+    _run([_upsert_each_batch(sessions.dedupe_sessions(rows), out_path, "ssid", checkpoint, "dedupe")])
+
+
+def dedupe_table(spark: SparkSession, path: str) -> DataFrame:
+    """The upserted de-duplicated sessions table."""
+    return read_state(spark, path)
 
 
 def ingest_monitor_stream(spark: SparkSession, feeds: dict[str, str], out_path: str, checkpoint: str) -> None:
@@ -228,8 +254,8 @@ def report_state_stream(spark: SparkSession, feeds: dict[str, str], state_dir: s
     }
     _run(
         [
-            _overwrite_each_batch(
-                df, os.path.join(state_dir, name), os.path.join(checkpoint_dir, name), f"report_{name}"
+            _upsert_each_batch(
+                df, os.path.join(state_dir, name), "ssid", os.path.join(checkpoint_dir, name), f"report_{name}"
             )
             for name, df in states.items()
         ]
@@ -238,9 +264,9 @@ def report_state_stream(spark: SparkSession, feeds: dict[str, str], state_dir: s
 
 def report_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The hourly conversion report from the per-session states."""
-    kept = spark.read.parquet(os.path.join(state_dir, "sessions"))
-    ads = spark.read.parquet(os.path.join(state_dir, "features"))
-    totals = spark.read.parquet(os.path.join(state_dir, "orders"))
+    kept = read_state(spark, os.path.join(state_dir, "sessions"))
+    ads = read_state(spark, os.path.join(state_dir, "features"))
+    totals = read_state(spark, os.path.join(state_dir, "orders"))
     revenue = F.coalesce("revenue_cents", F.lit(0).cast("decimal(38,2)"))
     facts = kept.join(ads, "ssid", "left").join(totals, "ssid", "left").select(
         *REPORT_KEYS[:3],
