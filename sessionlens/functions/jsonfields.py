@@ -65,34 +65,34 @@ def _is_number_tag(tag: Column) -> Column:
     return tag.isin(*_INT_TAGS) | tag.startswith("DECIMAL") | tag.isin("DOUBLE", "FLOAT")
 
 
-def _typed_value(sub: Column, kind: str, tag: Column) -> tuple[Column, Column]:
-    """(value, ok) of a present, non-null field held in the variant ``sub``."""
+def _typed_value(sub: Column, kind: str, tag: Column) -> Column:
+    """The typed value of a field held in the variant ``sub``, or NULL when
+    the token type does not fit ``kind``."""
     if kind == "epoch":
-        value = F.try_variant_get(sub, "$", "bigint")
-        ok = tag.isin(*_INT_TAGS) & value.between(0, MAX_EPOCH_S)
-    elif kind == "int":
-        value = F.try_variant_get(sub, "$", "int")
-        ok = tag.isin(*_INT_TAGS) & value.isNotNull()
-    elif kind == "number":
-        value = F.try_variant_get(sub, "$", "double")
-        ok = (
-            _is_number_tag(tag)
-            & value.isNotNull()
-            & ~F.isnan(value)
-            & (F.abs(value) != F.lit(float("inf")))
-        )
-    elif kind in ("string", "ssid"):
-        value = F.when(tag == _STRING_TAG, F.try_variant_get(sub, "$", "string"))
-        ok = value.isNotNull()
-    elif kind == "ad":
+        return F.when(tag.isin(*_INT_TAGS), F.try_variant_get(sub, "$", "bigint"))
+    if kind == "int":
+        return F.when(tag.isin(*_INT_TAGS), F.try_variant_get(sub, "$", "int"))
+    if kind == "number":
+        return F.when(_is_number_tag(tag), F.try_variant_get(sub, "$", "double"))
+    if kind in ("string", "ssid"):
+        return F.when(tag == _STRING_TAG, F.try_variant_get(sub, "$", "string"))
+    if kind == "ad":
         text = F.try_variant_get(sub, "$", "string")
-        value = F.when(tag.isin(*_INT_TAGS), F.try_variant_get(sub, "$", "int")).when(
+        return F.when(tag.isin(*_INT_TAGS), F.try_variant_get(sub, "$", "int")).when(
             (tag == _STRING_TAG) & text.rlike(INTEGER_TEXT), text.try_cast("int")
         )
-        ok = value.isNotNull()
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
+def _value_ok(value: Column, kind: str) -> Column:
+    """Whether a typed value (NULL when the type did not fit) is acceptable."""
+    if kind == "epoch":
+        ok = value.between(0, MAX_EPOCH_S)
+    elif kind == "number":
+        ok = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     else:
-        raise ValueError(f"unknown field kind {kind!r}")
-    return value, F.coalesce(ok, F.lit(False))
+        ok = value.isNotNull()
+    return F.coalesce(ok, F.lit(False))
 
 
 def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> DataFrame:
@@ -150,38 +150,49 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
 
     strict = F.col("_s").isNotNull()
     len_ok = F.col("_lenient").isNotNull() & F.col("_lenient._corrupt").isNull()
-    is_object = F.col("_braced") & (strict | len_ok)
 
-    values = {}
-    value_ok = []
-    missing = F.lit(False)
+    # Typed values are materialised once here; the checks below only read them.
+    typed = {}
     for f in fields:
         tag = F.col(f"_t_{f.name}")
-        strict_present = tag.isNotNull() & (tag != _NULL_TAG)
-        present = F.when(strict, strict_present).otherwise(
+        typed[f"_p_{f.name}"] = F.when(strict, tag.isNotNull() & (tag != _NULL_TAG)).otherwise(
             F.col(f"_lenient.{f.name}").isNotNull()
         )
-        value, ok = _typed_value(F.col("_s")[f.name], f.kind, tag)
+        typed[f"_x_{f.name}"] = _typed_value(F.col("_s")[f.name], f.kind, tag)
+        if not f.required:
+            typed[f"_given_{f.name}"] = F.coalesce(tag.isNotNull() & (tag != _NULL_TAG), F.lit(False))
+    valued = tagged.withColumns(typed)
+    if "ssid" in names:
+        valued = valued.withColumns(
+            {
+                "_key_text": F.when(strict, F.col("_x_ssid")).otherwise(F.col("_lenient.ssid")),
+                "_parts": F.split(F.col("_x_ssid"), ":", -1),
+            }
+        )
+
+    is_object = F.col("_braced") & (strict | len_ok)
+    values = {}
+    value_ok = []
+    missing = F.lit(False)
+    for f in fields:
+        value = F.col(f"_x_{f.name}")
+        ok = _value_ok(value, f.kind)
         if f.required:
-            missing = missing | ~F.coalesce(present, F.lit(False))
+            missing = missing | ~F.coalesce(F.col(f"_p_{f.name}"), F.lit(False))
             values[f.name] = value
             value_ok.append(ok)
         else:
-            values[f.name] = F.when(strict_present, value).otherwise(
-                F.lit(f.default).cast(_SPARK_TYPES[f.kind])
-            )
-            values[f"{f.name}_given"] = F.coalesce(strict_present, F.lit(False))
-            value_ok.append(~strict_present | ok)
+            given = F.col(f"_given_{f.name}")
+            values[f.name] = F.when(given, value).otherwise(F.lit(f.default).cast(_SPARK_TYPES[f.kind]))
+            values[f"{f.name}_given"] = given
+            value_ok.append(~given | ok)
 
     out = dict(values)
     key_ok = F.lit(True)
     if "ssid" in names:
-        key_ok = is_valid_ssid(
-            F.when(strict, values["ssid"]).otherwise(F.col("_lenient.ssid"))
-        )
-        parts = F.split(values["ssid"], ":", -1)
-        out["site_id"] = F.try_element_at(parts, F.lit(2)).try_cast("int")
-        out["start_s"] = F.try_element_at(parts, F.lit(3)).try_cast("bigint")
+        key_ok = is_valid_ssid(F.col("_key_text"))
+        out["site_id"] = F.try_element_at(F.col("_parts"), F.lit(2)).try_cast("int")
+        out["start_s"] = F.try_element_at(F.col("_parts"), F.lit(3)).try_cast("bigint")
         value_ok.append(out["site_id"].isNotNull())
         value_ok.append(F.coalesce(out["start_s"].between(0, MAX_EPOCH_S), F.lit(False)))
 
@@ -195,6 +206,6 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
         .when(~key_ok, "bad_session_key")
         .when(~all_ok, "bad_value")
     )
-    return tagged.select(
+    return valued.select(
         *df.columns, reason.alias("reason"), *[c.alias(n) for n, c in out.items()]
     )

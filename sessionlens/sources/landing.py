@@ -14,11 +14,12 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def read_landing(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+def read_landing(spark: SparkSession, data_dir: str, log: str, spread: bool = True) -> DataFrame:
     """The landing lines of one log ('sessions', 'orders' or 'features'),
-    read under the declared landing schema."""
+    read under the declared landing schema. ``spread`` spreads a small scan
+    over all cores for the costly parse; plain counts do not need it."""
     lines = spark.read.schema(LANDING_SCHEMA).parquet(table_path(data_dir, LOG_TABLES[log]))
-    return spread_small_scan(lines)
+    return spread_small_scan(lines) if spread else lines
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
