@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.schemas import UNKNOWN_BROWSER
+from sessionlens.schemas import REASONS, UNKNOWN_BROWSER
 
 
 def percent(n: Column, total: Column, when_empty: Column | None = None) -> Column:
@@ -163,113 +163,111 @@ def _metric(dataset: str, metric: str, n: Column, total: Column) -> Column:
     )
 
 
-def quality_report(
-    sessions: DataFrame,
-    features_parsed: DataFrame,
-    orders: DataFrame,
-    totals: DataFrame,
-    facts: DataFrame,
-    summary: DataFrame,
-) -> DataFrame:
+def _per_key_and_reason(parsed: DataFrame, extra: list[Column]) -> DataFrame:
+    """One pass over a parsed log: accepted rows grouped by ssid, rejected
+    rows grouped by reason, in a single partial-then-final aggregation."""
+    ok = F.col("reason").isNull()
+    return parsed.groupBy(
+        F.when(ok, F.col("ssid")).alias("ssid"), F.when(~ok, F.col("reason")).alias("why")
+    ).agg(F.count(F.lit(1)).alias("rows"), *extra)
+
+
+def quality_report(parsed_by_log: dict[str, DataFrame]) -> DataFrame:
     """All audit counts as one long table of (dataset, metric, n, total, pct).
 
-    Inputs: clean sessions, clean features with ``ad_given``, clean orders,
-    order_totals, detailed facts, and the cleaning summary (one row per log).
-    Each source is reduced to one row of counts; the rows are then turned
-    into (dataset, metric) rows with ``inline``."""
-    s_keys = sessions.groupBy("ssid").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("browser") == UNKNOWN_BROWSER).alias("unknown"),
-    )
-    f_keys = features_parsed.select("ssid").distinct().withColumn("has_features", F.lit(True))
-    s_with = s_keys.join(f_keys, "ssid", "left")
-    s_counts = s_with.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("rows") > 1).alias("repeated"),
-        F.coalesce(F.sum("unknown"), F.lit(0)).alias("unknown"),
-        F.coalesce(F.sum(F.when(F.col("has_features").isNull(), F.col("rows"))), F.lit(0)).alias(
-            "without_features"
-        ),
-    )
-    s_rows = s_counts.select(
-        F.inline(
-            F.array(
-                _metric("sessions", "rows", F.col("rows"), F.col("rows")),
-                _metric("sessions", "distinct_keys", F.col("keys"), F.col("rows")),
-                _metric("sessions", "repeated_keys", F.col("repeated"), F.col("rows")),
-                _metric("sessions", "surplus_rows", F.col("rows") - F.col("keys"), F.col("rows")),
-                _metric("sessions", "unknown_browser", F.col("unknown"), F.col("rows")),
-                _metric("sessions", "without_features", F.col("without_features"), F.col("rows")),
-            )
-        )
-    )
-    o_counts = totals.agg(
-        F.coalesce(F.sum("transactions"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(~F.col("has_session"), F.col("transactions"))), F.lit(0)).alias(
-            "orphans"
-        ),
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("transactions") == 1).alias("one"),
-        F.count_if(F.col("transactions") > 1).alias("several"),
-    )
-    o_rows = o_counts.select(
-        F.inline(
-            F.array(
-                _metric("orders", "rows", F.col("rows"), F.col("rows")),
-                _metric("orders", "orphan_rows", F.col("orphans"), F.col("rows")),
-                _metric("orders", "keys_with_orders", F.col("keys"), F.col("rows")),
-                _metric("orders", "keys_with_one_order", F.col("one"), F.col("rows")),
-                _metric("orders", "keys_with_several_orders", F.col("several"), F.col("rows")),
-            )
-        )
-    )
-    session_keys = sessions.select("ssid").distinct().withColumn("known", F.lit(True))
-    f_per_key = features_parsed.groupBy("ssid").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("ad_given")).alias("missing_ad")
-    )
-    f_counts = f_per_key.join(session_keys, "ssid", "left").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias(
-            "orphans"
-        ),
-        F.coalesce(F.sum("missing_ad"), F.lit(0)).alias("missing_ad"),
-    )
-    f_rows = f_counts.select(
-        F.inline(
-            F.array(
-                _metric("features", "rows", F.col("rows"), F.col("rows")),
-                _metric("features", "orphan_rows", F.col("orphans"), F.col("rows")),
-                _metric("features", "missing_ad", F.col("missing_ad"), F.col("rows")),
-            )
-        )
-    )
-    r_counts = reconcile(totals, facts)
-    r_rows = r_counts.select(
-        F.inline(
-            F.array(
-                _metric("report", "transactions", F.col("report_transactions"), F.col("order_rows")),
-                _metric("report", "conversions", F.col("report_conversions"), F.col("order_rows")),
-            )
+    Each log is parsed once and aggregated once, by session key for its
+    accepted rows and by reason for its rejected ones, in one shuffle. The
+    three per-key tables are joined on ssid and every count, reject counts
+    included, is taken in one global aggregate, then unpivoted with
+    ``inline``."""
+    unknown = F.count_if(F.col("browser") == UNKNOWN_BROWSER).alias("unknown")
+    missing = F.count_if(~F.col("ad_given")).alias("missing_ad")
+    revenue = F.sum(F.col("revenue").cast("decimal(38,2)")).alias("revenue_cents")
+    grouped = {
+        "sessions": _per_key_and_reason(parsed_by_log["sessions"], [unknown]),
+        "features": _per_key_and_reason(parsed_by_log["features"], [missing]),
+        "orders": _per_key_and_reason(parsed_by_log["orders"], [revenue]),
+    }
+    # Reject groups have a NULL ssid: they match nothing in the joins, their
+    # per-key columns are NULL, and they carry their reason and row count in
+    # <prefix>_why and <prefix>_rej for the reject counts. (A filter on the
+    # grouping key would be pushed below the aggregate and re-run the parser,
+    # so the split is a projection.)
+    def per_key(log: str, prefix: str, names: dict[str, str]) -> DataFrame:
+        known = F.col("ssid").isNotNull()
+        return grouped[log].select(
+            "ssid",
+            *[F.when(known, F.col(src)).alias(dst) for src, dst in names.items()],
+            F.col("why").alias(f"{prefix}_why"),
+            F.when(~known, F.col("rows")).alias(f"{prefix}_rej"),
         )
+
+    s = per_key("sessions", "s", {"rows": "s_rows", "unknown": "s_unknown"})
+    f = per_key("features", "f", {"rows": "f_rows", "missing_ad": "f_missing"})
+    o = per_key("orders", "o", {"rows": "o_rows", "revenue_cents": "o_rev"})
+    keys = s.join(f, "ssid", "full_outer").join(o, "ssid", "full_outer")
+    has_s = F.col("s_rows").isNotNull()
+    zero = F.lit(0).cast("bigint")
+
+    def total(c) -> Column:
+        return F.coalesce(F.sum(c), zero).cast("bigint")
+
+    def rejected(reason: str) -> Column:
+        return total(
+            F.coalesce(F.when(F.col("s_why") == reason, F.col("s_rej")), zero)
+            + F.coalesce(F.when(F.col("f_why") == reason, F.col("f_rej")), zero)
+            + F.coalesce(F.when(F.col("o_why") == reason, F.col("o_rej")), zero)
+        ).alias(reason)
+
+    all_lines = sum(
+        (F.coalesce(F.col(x), zero) for x in ("s_rows", "s_rej", "f_rows", "f_rej", "o_rows", "o_rej")),
+        zero,
     )
-    j_counts = summary.agg(
-        F.sum("lines").alias("lines"),
-        *[F.sum(r).alias(r) for r in ("malformed_json", "missing_field", "bad_session_key", "bad_value")],
+    counts = keys.agg(
+        total("s_rows").alias("s_rows"),
+        F.count("s_rows").alias("s_keys"),
+        F.count_if(F.col("s_rows") > 1).alias("s_repeated"),
+        total("s_unknown").alias("s_unknown"),
+        total(F.when(F.col("f_rows").isNull(), F.col("s_rows"))).alias("s_without_features"),
+        total("o_rows").alias("o_rows"),
+        total(F.when(~has_s, F.col("o_rows"))).alias("o_orphans"),
+        F.count("o_rows").alias("o_keys"),
+        F.count_if(F.col("o_rows") == 1).alias("o_one"),
+        F.count_if(F.col("o_rows") > 1).alias("o_several"),
+        total("f_rows").alias("f_rows"),
+        total(F.when(~has_s, F.col("f_rows"))).alias("f_orphans"),
+        total("f_missing").alias("f_missing"),
+        total(F.when(has_s, F.col("o_rows"))).alias("r_transactions"),
+        F.count_if(has_s & (F.col("o_rev") > 0)).alias("r_conversions"),
+        total(all_lines).alias("lines"),
+        *[rejected(r) for r in REASONS],
     )
-    j_rows = j_counts.select(
+    c = F.col
+    metric_rows = counts.select(
         F.inline(
             F.array(
-                *[
-                    _metric("rejects", r, F.col(r), F.col("lines"))
-                    for r in ("malformed_json", "missing_field", "bad_session_key", "bad_value")
-                ]
+                _metric("sessions", "rows", c("s_rows"), c("s_rows")),
+                _metric("sessions", "distinct_keys", c("s_keys"), c("s_rows")),
+                _metric("sessions", "repeated_keys", c("s_repeated"), c("s_rows")),
+                _metric("sessions", "surplus_rows", c("s_rows") - c("s_keys"), c("s_rows")),
+                _metric("sessions", "unknown_browser", c("s_unknown"), c("s_rows")),
+                _metric("sessions", "without_features", c("s_without_features"), c("s_rows")),
+                _metric("orders", "rows", c("o_rows"), c("o_rows")),
+                _metric("orders", "orphan_rows", c("o_orphans"), c("o_rows")),
+                _metric("orders", "keys_with_orders", c("o_keys"), c("o_rows")),
+                _metric("orders", "keys_with_one_order", c("o_one"), c("o_rows")),
+                _metric("orders", "keys_with_several_orders", c("o_several"), c("o_rows")),
+                _metric("features", "rows", c("f_rows"), c("f_rows")),
+                _metric("features", "orphan_rows", c("f_orphans"), c("f_rows")),
+                _metric("features", "missing_ad", c("f_missing"), c("f_rows")),
+                _metric("report", "transactions", c("r_transactions"), c("o_rows")),
+                _metric("report", "conversions", c("r_conversions"), c("o_rows")),
+                *[_metric("rejects", r, c(r), c("lines")) for r in REASONS],
             )
         )
     )
-    out = s_rows.unionByName(o_rows).unionByName(f_rows).unionByName(r_rows).unionByName(j_rows)
-    return out.select(
-        "dataset", "metric", "n", "total", percent(F.col("n"), F.col("total")).alias("pct")
+    return metric_rows.select(
+        "dataset", "metric", "n", "total", percent(c("n"), c("total")).alias("pct")
     ).orderBy("dataset", "metric")
 
 

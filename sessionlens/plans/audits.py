@@ -108,15 +108,7 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audit counts with their base and percentage."""
     logs = CleanLogs(spark, data_dir)
-    summary = clean.cleaning_summary({log: logs.parsed(log) for log in LOG_NAMES})
-    return quality.quality_report(
-        logs.sessions,
-        logs.clean("features", ("ad_given",)),
-        logs.orders,
-        _totals(logs),
-        logs.facts,
-        summary,
-    )
+    return quality.quality_report({log: logs.parsed(log) for log in LOG_NAMES})
 
 
 def session_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
