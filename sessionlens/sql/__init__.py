@@ -25,6 +25,11 @@ def names() -> list[str]:
     )
 
 
+def with_cleaning(body: str) -> str:
+    """A statement made of the cleaning CTEs followed by ``body``."""
+    return _text("clean_logs.sql").rstrip().rstrip(",") + ",\n" + body
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement of query ``name``."""
-    return _text("clean_logs.sql").rstrip().rstrip(",") + ",\n" + _text(f"{name}.sql")
+    return with_cleaning(_text(f"{name}.sql"))
