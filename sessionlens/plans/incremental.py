@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionlens.operators import clean, reports
 from sessionlens.operators.sessions import session_facts_detail
