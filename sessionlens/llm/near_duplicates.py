@@ -8,8 +8,9 @@
 3. The sketch of the union estimates each pair's similarity; far pairs go.
 4. The others are compared on their full sets.
 
-A list is not expanded into all pairs: its classes are first compared with one
-leader, then only pairs that are not connected yet are compared."""
+A list is not expanded into all pairs. Classes with too many shingles of their own
+leave it; the others are first compared with one leader, and then only pairs that
+are not connected yet are compared."""
 
 from __future__ import annotations
 
@@ -102,13 +103,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = stage.keep(_shared_hashes(classes, percent / 100), "lists")
     sets = stage.keep(_full_sets(texts, classes, shared, words), "sets")
 
-    leaders = shared.groupBy("hash").agg(F.min("node").alias("b"))
+    shared = stage.keep(_linkable(shared, sets, percent), "lists")
+
+    # What a group was copied from has the fewest shingles of its own, and is near all its copies.
+    leaders = shared.groupBy("hash").agg(F.min_by("node", F.struct("own", "node")).alias("b"))
     near = _estimated(shared.join(leaders, "hash").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), classes, percent / 100)
     best = near.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
     links = stage.keep(_linked(best, sets, percent), "links")
     groups = stage.keep(connected_components(links, stage), "groups")
 
-    rest = stage.keep(_estimated(_unconnected(shared, groups), classes, percent / 100).select("a", "b"), "pairs")
+    rest = stage.keep(_estimated(_unconnected(shared, groups, percent), classes, percent / 100).select("a", "b"), "pairs")
     more = stage.keep(_linked(rest, sets, percent), "links")
     groups = stage.keep(connected_components(links.unionByName(more), stage), "groups")
 
@@ -141,6 +145,20 @@ def _full_sets(texts: DataFrame, classes: DataFrame, shared: DataFrame, words: i
     return hashed.join(wanted, "set_id").dropDuplicates(["node"]).select("node", "n", "hashes")
 
 
+def _linkable(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``shared`` with each class's number of shingles of its own, without those that have too many.
+
+    Shingles that no other listed class has are missing from any common set and add
+    to any union: with them, even the smallest class of a list can be out of reach."""
+    owners = sets.select("node", F.explode("hashes").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("classes"))
+    own = owners.where("classes = 1").groupBy("node").agg(F.count("*").alias("own"))
+    sized = sets.select("node", "n").join(own, "node", "left").fillna(0, ["own"])
+    listed = shared.join(sized, "node")
+    least = listed.groupBy("hash").agg(F.min("n").alias("least"))
+    near = (F.col("n") - F.col("own")) * 100 >= (F.col("least") + F.col("own")) * percent
+    return listed.join(least, "hash").where(near).select("hash", "node", "n", "own")
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b, estimate) that may be similar enough, judged by the sketch of their union."""
     for side in "ab":
@@ -160,18 +178,21 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b")
 
 
-def _unconnected(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _unconnected(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list whose classes are not connected yet.
 
     Each list's largest component is left out on one side, so the work follows
-    the classes outside it, not the square of the list."""
+    the classes outside it, not the square of the list. A pair whose own shingles
+    alone keep it too far apart isn't made."""
     listed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = listed.groupBy("hash", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("hash").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     listed = listed.join(main.drop("parts"), "hash")
-    outside = listed.where("component <> main").select("hash", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    others = listed.select("hash", F.col("node").alias("b"), F.col("component").alias("of_b"), "main")
-    pairs = outside.join(others, "hash").where("of_a <> of_b and (of_b = main or a < b)")
+    outside = listed.where("component <> main").selectExpr("hash", "node as a", "component as of_a", "n as n_a", "n - own as common_a")
+    others = listed.selectExpr("hash", "node as b", "component as of_b", "main", "n as n_b", "n - own as common_b")
+    both = F.least("common_a", "common_b")
+    in_reach = both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent
+    pairs = outside.join(others, "hash").where(F.expr("of_a <> of_b and (of_b = main or a < b)") & in_reach)
     return pairs.select("a", "b").distinct()
 
 
