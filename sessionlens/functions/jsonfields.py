@@ -61,6 +61,10 @@ _SPARK_TYPES = {
 }
 
 
+# Options for lines that only a lenient parser reads; quotes stay as in standard JSON.
+LENIENT = {"allowSingleQuotes": "false"}
+
+
 def _is_number_tag(tag: Column) -> Column:
     return tag.isin(*_INT_TAGS) | tag.startswith("DECIMAL") | tag.isin("DOUBLE", "FLOAT")
 
@@ -95,6 +99,28 @@ def _value_ok(value: Column, kind: str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def wrapped_line(line: str) -> Column:
+    """The line as the first element of a JSON array that ends with the line's hash.
+
+    Parsers stop behind the first JSON value of a text. Only when the hash is the
+    second element was the whole line that one value."""
+    text = F.col(line)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def whole_value(wrapped: str, line: str) -> Column:
+    """The variant of a line that is exactly one JSON value; NULL otherwise."""
+    whole = F.try_variant_get(F.col(wrapped), "$[1]", "bigint") == F.xxhash64(F.col(line))
+    return F.when(whole, F.try_variant_get(F.col(wrapped), "$[0]", "variant"))
+
+
+def is_whole_leniently(line: str) -> Column:
+    """The same test for lines with non-standard numbers (NaN, Infinity)."""
+    text, mark = F.col(line), F.xxhash64(F.col(line)).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", LENIENT)
+    return F.coalesce(F.get(parts, F.lit(1)) == mark, F.lit(False))
+
+
 def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> DataFrame:
     """Add one typed column per field and a ``reason`` column to ``df``.
 
@@ -114,15 +140,15 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
     # All keys of interest in one pass over the variant, as sub-variants.
     wanted = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
 
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(line)))
+    parsed = df.withColumn("_w", wrapped_line(line)).withColumn("_v", whole_value("_w", line)).drop("_w")
     fields_df = parsed.withColumns(
         {
             "_braced": F.coalesce(braced, F.lit(False)),
             "_s": F.try_variant_get(F.col("_v"), "$", wanted),
             "_lenient": F.when(
-                F.col("_v").isNull() & F.coalesce(braced, F.lit(False)),
+                F.col("_v").isNull() & F.coalesce(braced, F.lit(False)) & is_whole_leniently(line),
                 F.from_json(
-                    F.col(line), lenient_schema, {"columnNameOfCorruptRecord": "_corrupt"}
+                    F.col(line), lenient_schema, LENIENT | {"columnNameOfCorruptRecord": "_corrupt"}
                 ),
             ),
         }

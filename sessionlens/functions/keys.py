@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # A base-10 integer with an optional sign, as accepted in ssid parts and
 # quoted ad codes.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def ssid_parts(ssid: Column) -> Column:

@@ -318,7 +318,7 @@ def group_conversion_test(facts: DataFrame) -> DataFrame:
         F.count_if((g == 1) & F.col("converted")).alias("conversions_1"),
         F.count_if(g == 2).alias("sessions_2"),
         F.count_if((g == 2) & F.col("converted")).alias("conversions_2"),
-    ).filter((F.col("sessions_1") + F.col("sessions_2")) > 0)
+    )
     rate1 = F.when(F.col("sessions_1") > 0, F.col("conversions_1") / F.col("sessions_1"))
     rate2 = F.when(F.col("sessions_2") > 0, F.col("conversions_2") / F.col("sessions_2"))
     n1, n2 = F.col("sessions_1"), F.col("sessions_2")

@@ -26,30 +26,10 @@ def percent(n: Column, total: Column, when_empty: Column | None = None) -> Colum
     return F.when(total == 0, when_empty).otherwise(value)
 
 
-# Largest key set broadcast to a row scan; larger sets are joined by shuffle.
-BROADCAST_KEYS = 2_000_000
-
-
-def _keys(df: DataFrame) -> DataFrame:
-    return df.select("ssid").distinct()
-
-
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose ssid is in ``keys`` (one column, distinct).
-
-    The key set is counted first: within BROADCAST_KEYS it is broadcast and
-    the rows are filtered where they are read, with no shuffle of the rows
-    at all; beyond it the rows are joined by shuffle, where adaptive skew
-    handling splits a hot key."""
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return rows.join(keys, "ssid", "left_semi")
-
-
-def keys_missing_from(keys_of: DataFrame, other: DataFrame) -> DataFrame:
-    """Distinct ssid of ``keys_of`` that ``other`` does not have. Both sides
-    are reduced to distinct keys map-side before the anti join."""
-    return _keys(keys_of).join(_keys(other), "ssid", "left_anti")
+def _without(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows whose ssid ``other`` does not have. One join, whose row side
+    adaptive execution can split when a key is hot."""
+    return rows.join(other.select("ssid"), "ssid", "left_anti")
 
 
 def missing_ad(features_parsed: DataFrame) -> DataFrame:
@@ -73,21 +53,21 @@ def unknown_browsers(sessions: DataFrame) -> DataFrame:
 
 def orphan_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Order rows whose ssid has no clean session row."""
-    return rows_with_keys(orders, keys_missing_from(orders, sessions)).select(
+    return _without(orders, sessions).select(
         "line_id", "ssid", "st_s", "revenue"
     )
 
 
 def orphan_features(features: DataFrame, sessions: DataFrame) -> DataFrame:
     """Feature rows whose ssid has no clean session row."""
-    return rows_with_keys(features, keys_missing_from(features, sessions)).select(
+    return _without(features, sessions).select(
         "line_id", "ssid", "st_s", "ad"
     )
 
 
 def sessions_without_features(sessions: DataFrame, features: DataFrame) -> DataFrame:
     """Session rows (before de-duplication) whose ssid has no feature row."""
-    return rows_with_keys(sessions, keys_missing_from(sessions, features)).select(
+    return _without(sessions, features.select("ssid").distinct()).select(
         "line_id", "ssid", "start_hour", "site_id"
     )
 
@@ -104,7 +84,7 @@ def conflicting_rows(sessions: DataFrame) -> DataFrame:
     """Every session row of the keys that conflict on group, for review."""
     keys = conflicting_keys(sessions).select("ssid")
     return (
-        rows_with_keys(sessions, keys)
+        sessions.join(keys, "ssid", "left_semi")
         .select("line_id", "ssid", "st_s", "gr", "browser", "source")
         .orderBy("ssid", "st_s", "line_id")
     )

@@ -7,28 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlens.operators import clean, ingest, quality, sessions
 from sessionlens.plans.inputs import CleanLogs
 from sessionlens.schemas import LOG_NAMES
+from sessionlens.sources import storage
 
 PREVIEW_ROWS = 1000
 
 
+def _written(spark: SparkSession, rows: DataFrame, *place: str) -> DataFrame:
+    """Replace a table below the session's work folder and read it back."""
+    path = storage.work_dir(spark, "sessionlens", "tables", *place)
+    storage.write_table(rows, path)
+    return storage.read_table(spark, path)
+
+
+def _cleaned(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+    logs = CleanLogs(spark, data_dir)
+    _written(spark, logs.rejects(log), "rejects", log)
+    return _written(spark, logs.clean(log), log)
+
+
 def cleaned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted session lines as the typed clean sessions table."""
-    return CleanLogs(spark, data_dir).sessions
+    """Write the clean sessions table and the log's rejects; return the clean rows."""
+    return _cleaned(spark, data_dir, "sessions")
 
 
 def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted order lines as the typed clean orders table."""
-    return CleanLogs(spark, data_dir).orders
+    """Write the clean orders table and the log's rejects; return the clean rows."""
+    return _cleaned(spark, data_dir, "orders")
 
 
 def cleaned_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted feature lines as the typed clean features table."""
-    return CleanLogs(spark, data_dir).features
+    """Write the clean features table and the log's rejects; return the clean rows."""
+    return _cleaned(spark, data_dir, "features")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected landing line of the three logs with its reason."""
-    return CleanLogs(spark, data_dir).all_rejects()
+    """Write every rejected line of the three logs with its reason; return them."""
+    return _written(spark, CleanLogs(spark, data_dir).all_rejects(), "all_rejects")
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:

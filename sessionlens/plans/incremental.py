@@ -1,18 +1,19 @@
 """Incremental refresh of the stored hourly report.
 
-Layout below ``state_dir``:
-  processed/<log>   line ids of landing lines already taken in (appended)
-  clean/<log>       clean rows seen so far, partitioned by start_hour
-  report            the stored report, partitioned by start_hour
-
-A run takes the landing lines whose ids are not yet processed, appends their
-clean rows, finds the start hours they touch, rebuilds just those hours
-from the stored clean rows (partition pruning reads only those hours) and
-replaces them in the report with a dynamic partition overwrite. Other hours
-are not read or written. Every row of a session carries its start hour in
-the session key, so no session spans two hours. A run that finds no new
-lines writes nothing. If a run stops half-way, the next run recomputes the
-same hours from the same rows, so the result is the same.
+Layout below ``state_dir``, each run in folders of its own number:
+  processed/<log>/run=N   line ids of the landing lines that run N took in
+  clean/<log>/run=N       their clean rows, partitioned by start_hour
+  done/run=N              marks run N as finished
+  report                  the stored report, partitioned by start_hour
+
+A run takes the landing lines that no finished run has, writes their clean
+rows, finds the start hours they touch, rebuilds just those hours from the
+stored clean rows (partition pruning reads only those hours) and replaces
+them in the report with a dynamic partition overwrite. Every row of a session
+carries its start hour in the session key, so no session spans two hours. A
+run that finds no new lines writes nothing. If a run stops anywhere before
+its mark, the next one has the same number: it overwrites what was left, takes
+the same lines in again, and rebuilds the same hours.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionlens.operators import clean, reports
 from sessionlens.operators.sessions import session_facts_detail
@@ -32,15 +34,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _finished_runs(spark: SparkSession, state_dir: str) -> int:
+    """Number of finished runs; they count from 0 without gaps."""
+    run = 0
+    while _exists(spark, os.path.join(state_dir, "done", f"run={run}", "_SUCCESS")):
+        run += 1
+    return run
+
+
 def refresh_report(spark: SparkSession, landing: dict[str, DataFrame], state_dir: str) -> int:
     """Take in the unprocessed landing lines; return how many there were."""
+    run = _finished_runs(spark, state_dir)
     new_parsed = {}
     n_new = 0
     for log in LOG_NAMES:
-        done = os.path.join(state_dir, "processed", log)
         lines = landing[log]
-        if _exists(spark, done):
-            lines = lines.join(spark.read.parquet(done), "line_id", "left_anti")
+        if run:
+            done = spark.read.parquet(os.path.join(state_dir, "processed", log)).filter(F.col("run") < run)
+            lines = lines.join(done.select("line_id"), "line_id", "left_anti")
         new_parsed[log] = clean.parse_log(lines, log).persist()
         n_new += new_parsed[log].count()
     try:
@@ -49,8 +60,8 @@ def refresh_report(spark: SparkSession, landing: dict[str, DataFrame], state_dir
         touched = None
         for log in LOG_NAMES:
             rows = clean.accepted(new_parsed[log], log)
-            rows.write.mode("append").partitionBy("start_hour").parquet(
-                os.path.join(state_dir, "clean", log)
+            rows.write.mode("overwrite").partitionBy("start_hour").parquet(
+                os.path.join(state_dir, "clean", log, f"run={run}")
             )
             hours = rows.select("start_hour")
             touched = hours if touched is None else touched.unionByName(hours)
@@ -59,7 +70,8 @@ def refresh_report(spark: SparkSession, landing: dict[str, DataFrame], state_dir
         def seen(log: str) -> DataFrame:
             path = os.path.join(state_dir, "clean", log)
             schema = clean.accepted(new_parsed[log], log).schema
-            return spark.read.schema(schema).parquet(path).join(touched, "start_hour", "left_semi")
+            rows = spark.read.schema(schema.add("run", "integer")).parquet(path)
+            return rows.filter(F.col("run") <= run).drop("run").join(touched, "start_hour", "left_semi")
 
         facts = session_facts_detail(seen("sessions"), seen("features"), seen("orders"))
         part = reports.conversion_report(facts)
@@ -70,9 +82,10 @@ def refresh_report(spark: SparkSession, landing: dict[str, DataFrame], state_dir
             .parquet(os.path.join(state_dir, "report"))
         )
         for log in LOG_NAMES:
-            new_parsed[log].select("line_id").write.mode("append").parquet(
-                os.path.join(state_dir, "processed", log)
+            new_parsed[log].select("line_id").write.mode("overwrite").parquet(
+                os.path.join(state_dir, "processed", log, f"run={run}")
             )
+        spark.range(1).write.mode("overwrite").parquet(os.path.join(state_dir, "done", f"run={run}"))
         return n_new
     finally:
         for df in new_parsed.values():

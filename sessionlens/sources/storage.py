@@ -57,9 +57,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Text is written and read as it is, with the spaces around it.
+VERBATIM = {"sep": "\t", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_tsv(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace a folder of tab-separated part files."""
-    df.write.mode("overwrite").option("sep", "\t").option("header", header).csv(path)
+    df.write.mode("overwrite").options(**VERBATIM).option("header", header).csv(path)
 
 
 def write_single_tsv(df: DataFrame, path: str, order_by: list[str], header: bool = True) -> None:
@@ -67,13 +71,13 @@ def write_single_tsv(df: DataFrame, path: str, order_by: list[str], header: bool
 
     Meant for small, bounded results such as per-(site, ad) statistics: the
     rows are range-sorted and gathered into one partition for the file."""
-    df.orderBy(*order_by).coalesce(1).write.mode("overwrite").option("sep", "\t").option(
+    df.orderBy(*order_by).coalesce(1).write.mode("overwrite").options(**VERBATIM).option(
         "header", header
     ).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
-    return spark.read.schema(schema).option("sep", "\t").option("header", header).csv(path)
+    return spark.read.schema(schema).options(**VERBATIM).option("header", header).csv(path)
 
 
 def execute_ddl(spark: SparkSession, url: str, statement: str) -> None:

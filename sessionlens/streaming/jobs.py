@@ -29,16 +29,15 @@ from sessionlens.operators import clean, reports, sessions
 from sessionlens.schemas import FEATURES, LANDING_SCHEMA, LOG_NAMES, REASONS, REPORT_KEYS
 from sessionlens.streaming.state_table import merge_by_key, read_state
 
-FILES_PER_BATCH = 4
 
+def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of landing lines from the Parquet files landing in ``folder``.
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of landing lines from the Parquet files landing in ``folder``."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    Each batch takes all files that have landed, or at most ``files_per_batch``."""
+    feed = spark.readStream.schema(LANDING_SCHEMA)
+    if files_per_batch:
+        feed = feed.option("maxFilesPerTrigger", files_per_batch)
+    return feed.parquet(folder)
 
 
 def _run(queries) -> None:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import SparkSession
 
-from sessionlens.schemas import LANDING_SCHEMA, LOG_TABLES
+from landing_files import write_landing
 
 
 @pytest.fixture(scope="session")
@@ -39,23 +38,6 @@ def data_root():
     return root
 
 
-def write_landing(spark, folder: str, logs: dict[str, list[str]]) -> str:
-    """Write landing tables holding the given raw lines, one table per log.
-
-    Line ids count up from 1 across all logs; arrival times are one second
-    apart from 2024-01-01 00:00 UTC."""
-    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
-    line_id = 0
-    for log, lines in logs.items():
-        rows = []
-        for i, line in enumerate(lines):
-            line_id += 1
-            rows.append((line_id, f"landing/{log}/dt=2024-01-01/c1-00.jsonl", base + timedelta(seconds=line_id), line))
-        df = spark.createDataFrame(rows, LANDING_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{LOG_TABLES[log]}.parquet"))
-    return folder
-
-
 # A tiny hand-made data set; every value is invented for the tests.
 # 1704067200 is 2024-01-01 00:00:00 UTC.
 SMALL_SESSIONS = [

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from conftest import write_landing
+from landing_files import write_landing
 from sessionlens.plans.inputs import CleanLogs
 
 GOOD_SESSION = '{"st":1704067210,"browser":"Chrome","gr":1,"source":"web","ssid":"u1:1:1704067200"}'
@@ -23,6 +23,12 @@ SESSION_CASES = [
     ("HTTP/1.1 502 Bad Gateway", "malformed_json", None),
     ("[1,2]", "malformed_json", None),
     ('{"st":1704067210} trailing', "malformed_json", None),
+    (GOOD_SESSION * 2, "malformed_json", None),
+    (f"{GOOD_SESSION},{GOOD_SESSION}", "malformed_json", None),
+    (GOOD_SESSION + " junk }", "malformed_json", None),
+    (GOOD_SESSION + "] }", "malformed_json", None),
+    (GOOD_SESSION.replace('"', "'"), "malformed_json", None),
+    (GOOD_SESSION.replace(':1704067200"', ':1704067200\\n"'), "bad_session_key", None),
     ('{"st":1704067210,"gr":1,"source":"web"}', "missing_field", None),
     ('{"st":null,"was":1704067210,"gr":1,"source":"web","ssid":"u1:1:1704067200"}', "missing_field", None),
     ('{"ST":1704067210,"gr":1,"source":"web","ssid":"u1:1:1704067200"}', "missing_field", None),
@@ -49,6 +55,8 @@ ORDER_CASES = [
     ('{"st":1704067400,"revenue":NaN,"ssid":"u1:1:1704067200"}', "bad_value"),
     ('{"st":1704067400,"revenue":Infinity,"ssid":"u1:1:1704067200"}', "bad_value"),
     ('{"st":1704067400,"revenue":NaN}', "missing_field"),
+    ('{"st":1704067400,"revenue":NaN,"ssid":"u1:1:1704067200"} {}', "malformed_json"),
+    ('{"st":1704067400,"revenue":NaN,"ssid":"u1:1:1704067200"},{}', "malformed_json"),
     ('{"st":1704067400,"revenue":NaN,"ssid":"u1:1"}', "bad_session_key"),
     ('{"st":1704067400,"revenue":"10.1","ssid":"u1:1:1704067200"}', "bad_value"),
 ]
