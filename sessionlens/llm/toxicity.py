@@ -74,11 +74,12 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 5, ra
     for text in texts:
         counts: dict[int, float] = {}
         words = Counter((text or "").split())
+        total = words.total()
         for word, times in words.items():
             if word not in cache:
                 cache[word] = subwords(word)
             for b in cache[word]:
-                counts[b] = counts.get(b, 0.0) + times / (len(cache[word]) * words.total())
+                counts[b] = counts.get(b, 0.0) + times / (len(cache[word]) * total)
         bags.append((np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), np.float32, len(counts))))
     labels = np.array(toxic, np.int64)
     none = [np.zeros(0, np.int64)]
