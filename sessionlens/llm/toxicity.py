@@ -29,6 +29,9 @@ def subwords(word: str) -> list[int]:
     if not bare:
         return []
     data = f"<{bare}>"
+    if data.isascii():  # bytes are characters: encoded once
+        raw = data.encode()
+        return [zlib.crc32(raw) % BUCKETS, *[zlib.crc32(raw[i : i + n]) % BUCKETS for n in (3, 4, 5) for i in range(len(raw) - n + 1)]]
     grams = [data, *(data[i : i + n] for n in (3, 4, 5) for i in range(len(data) - n + 1))]
     return [zlib.crc32(g.encode()) % BUCKETS for g in grams]
 
@@ -40,12 +43,12 @@ class ToxicityModel:
     With a linear output, the average of vectors can be taken after projecting
     each bucket's vector on the difference of the two classes."""
 
-    weights: np.ndarray
+    weights: list[float]
     bias: float
 
     def word_weight(self, word: str) -> float:
         buckets = subwords(word)
-        return float(self.weights[buckets].mean()) if buckets else 0.0
+        return sum(map(self.weights.__getitem__, buckets)) / len(buckets) if buckets else 0.0
 
     def scores(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
         """Chance that each text is toxic; ``known`` keeps word weights between calls."""
@@ -116,7 +119,7 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 5, ra
             squares[touched] += (gradient**2).mean(1)
             vectors[touched] -= rate * gradient / np.sqrt(squares[touched])[:, None]
     weights = np.where(seen, scale * vectors @ (output[:, 1] - output[:, 0]), 0)
-    return ToxicityModel(weights.astype(np.float32), float(bias[1] - bias[0]))
+    return ToxicityModel(weights.tolist(), float(bias[1] - bias[0]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> ToxicityModel:
