@@ -7,7 +7,7 @@ text's vector is the average of its words' vectors. Only texts are inputs."""
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,6 +65,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
+def _bag(codes: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a text's words and their weights; a bucket can come up more than once.
+
+    Those of word ``i`` are ``buckets[starts[i]:starts[i + 1]]``."""
+    own, times = np.unique(codes, return_counts=True)
+    length = starts[own + 1] - starts[own]
+    before = np.cumsum(length) - length
+    ids = buckets[np.repeat(starts[own] - before, length) + np.arange(length.sum())]
+    return ids, np.repeat(times / (np.maximum(length, 1) * max(len(codes), 1)), length)
+
+
 def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 5, rate: float = 0.1, surprise: float = 5.0, scale: float = 100.0, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax weights by Adagrad on batches of whole texts.
 
@@ -73,25 +84,30 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 5, ra
     remember single texts. Averages are multiplied by ``scale``, as a few words
     decide over a long text."""
     rng = np.random.default_rng(seed)
-    bags, cache = [], {}
-    for text in texts:
-        counts: dict[int, float] = {}
-        words = Counter((text or "").split())
-        total = words.total()
-        for word, times in words.items():
-            if word not in cache:
-                cache[word] = subwords(word)
-            for b in cache[word]:
-                counts[b] = counts.get(b, 0.0) + times / (len(cache[word]) * total)
-        bags.append((np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), np.float32, len(counts))))
+    words = split_words(pa.array(texts, pa.string()))
+    buckets, starts = array("i"), array("q", [0])
+    for word in words.vocabulary.to_pylist():
+        buckets.extend(subwords(word))
+        starts.append(len(buckets))
+    of_words = np.array(buckets, np.int32), np.array(starts, np.int64)
+    spans = list(zip(words.starts.tolist(), words.starts[1:].tolist()))
     labels = np.array(toxic, np.int64)
-    none = [np.zeros(0, np.int64)]
-    texts_with = np.bincount(np.concatenate([b for b, _ in bags] + none), minlength=BUCKETS)
-    toxic_with = np.bincount(np.concatenate([b for (b, _), t in zip(bags, toxic) if t] + none), minlength=BUCKETS)
+    # Bags are made twice rather than kept: most of their buckets take no part.
+    texts_with, toxic_with = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for (begin, end), label in zip(spans, toxic):
+        found = np.bincount(_bag(words.codes[begin:end], *of_words)[0], minlength=BUCKETS) > 0
+        texts_with += found
+        if label:
+            toxic_with += found
     share = labels.mean() if len(labels) else 0.0
     expected = np.sqrt(np.maximum(texts_with * share * (1 - share), 1e-9))
     seen = (texts_with > 0) & (np.abs(toxic_with - texts_with * share) > surprise * expected)
-    bags = [(b[seen[b]], w[seen[b]]) for b, w in bags]
+    bags = []
+    for begin, end in spans:
+        ids, weight = _bag(words.codes[begin:end], *of_words)
+        known = seen[ids]
+        own, place = np.unique(ids[known], return_inverse=True)
+        bags.append((own, np.bincount(place, weight[known], len(own)).astype(np.float32)))
     vectors = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     output, bias = rng.normal(0, 0.1, (size, 2)).astype(np.float32), np.zeros(2, np.float32)
     squares, output_squares, bias_squares = np.full(BUCKETS, 1e-8, np.float32), np.full((size, 2), 1e-8, np.float32), np.full(2, 1e-8, np.float32)
