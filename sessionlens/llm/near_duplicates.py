@@ -9,8 +9,9 @@
 4. The others are compared on their full sets.
 
 A list is not expanded into all pairs. Classes with too many shingles of their own
-leave it; the others are first compared with one leader, and then only pairs that
-are not connected yet are compared."""
+leave it; the others are first compared with one leader. Those too far from it can
+only be near classes that differ from the leader in the same shingles, so a second
+set of inverted lists, of rare differences, brings the remaining pairs together."""
 
 from __future__ import annotations
 
@@ -112,9 +113,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stage.keep(_linked(best, sets, percent), "links")
     groups = stage.keep(connected_components(links, stage), "groups")
 
-    rest = stage.keep(_estimated(_unconnected(shared, groups, percent), classes, percent / 100).select("a", "b"), "pairs")
+    differences = stage.keep(_differences(shared, groups, sets, percent), "differences")
+    led = differences.where("slack <= spare and node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    rest = stage.keep(_estimated(_unconnected(differences, percent), classes, percent / 100).select("a", "b"), "pairs")
     more = stage.keep(_linked(rest, sets, percent), "links")
-    groups = stage.keep(connected_components(links.unionByName(more), stage), "groups")
+    groups = stage.keep(connected_components(links.unionByName(led).unionByName(more), stage), "groups")
 
     labelled = classes.select("set_id", "node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -178,22 +181,46 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b")
 
 
-def _unconnected(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one list whose classes are not connected yet.
+def _differences(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each class of a list that is not all connected, against the list's leader.
 
-    Each list's largest component is left out on one side, so the work follows
-    the classes outside it, not the square of the list. A pair whose own shingles
-    alone keep it too far apart isn't made."""
+    Returns node, leader, component, differing (the shingles that only one of the
+    two has), slack and spare. Two sets are similar enough if (100 + percent) times
+    their differing shingles is at most (100 - percent) times the sum of their
+    sizes; a class is linked with its leader if slack <= spare."""
     listed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = listed.groupBy("hash", "component").agg(F.count("*").alias("size"))
-    main = parts.groupBy("hash").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    listed = listed.join(main.drop("parts"), "hash")
-    outside = listed.where("component <> main").selectExpr("hash", "node as a", "component as of_a", "n as n_a", "n - own as common_a")
-    others = listed.selectExpr("hash", "node as b", "component as of_b", "main", "n as n_b", "n - own as common_b")
-    both = F.least("common_a", "common_b")
-    in_reach = both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent
-    pairs = outside.join(others, "hash").where(F.expr("of_a <> of_b and (of_b = main or a < b)") & in_reach)
-    return pairs.select("a", "b").distinct()
+    lists = listed.groupBy("hash").agg(F.min_by("node", F.struct("own", "node")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = listed.join(lists.where("low < high"), "hash").select("node", "leader", "component").distinct()
+    members = members.join(sets, "node").join(sets.selectExpr("node as leader", "n as n_leader", "hashes as of_leader"), "leader")
+    differing = F.concat(F.array_except("hashes", "of_leader"), F.array_except("of_leader", "hashes"))
+    return members.withColumn("differing", differing).select(
+        "node", "leader", "component", "differing",
+        (F.size("differing").cast("long") * (100 + percent) - F.col("n") * (100 - percent)).alias("slack"),
+        (F.col("n_leader") * (100 - percent)).alias("spare"),
+    )
+
+
+def _unconnected(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one list whose classes are not connected yet and may be similar.
+
+    Of two similar classes that are not both linked with their leader, at least one is
+    too far from it. They then differ from the leader in the same shingles, at least in
+    (slack_a + slack_b) / (2 * (100 + percent)) of them. So only classes that share one of
+    their rarest differences meet, and copies with edits of their own stay apart."""
+    unit = 2 * (100 + percent)
+    each = differences.withColumn("size", F.size("differing")).withColumn("difference", F.explode("differing")).drop("differing")
+    common = each.groupBy("leader", "difference").agg(F.count("*").alias("classes")).where("classes > 1")
+    own = Window.partitionBy("leader", "node")  # at most one row per difference
+    ranked = each.join(common, ["leader", "difference"]).withColumn("rank", F.row_number().over(own.orderBy("classes", "difference")))
+    # Shared differences from this one on, and how many come before it, unshared ones included.
+    ranked = ranked.withColumn("left", F.count("*").over(own) - F.col("rank") + 1).withColumn("before", F.col("size") - F.col("left"))
+    # The least overlap with any partner bounds how many of the rarest differences must be looked at.
+    far = ranked.where("slack > spare").where(F.col("before") <= F.col("size") - F.ceil((F.col("slack") - F.col("spare")) / unit))
+    others = ranked.where(F.col("before") <= F.col("size") - F.ceil((F.col("slack") + F.col("spare") + 1) / unit))
+    sides = [side.select("leader", "difference", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "slack", "left"))) for side, name in ((far, "a"), (others, "b"))]
+    enough = F.col("slack_a") + F.col("slack_b") <= F.least("left_a", "left_b") * unit
+    pairs = sides[0].join(sides[1], ["leader", "difference"]).where(F.col("component_a") != F.col("component_b")).where(enough)
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
