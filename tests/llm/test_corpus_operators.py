@@ -66,6 +66,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_copies_too_far_from_the_original_still_find_each_other(spark):
+    rng = random.Random(8)
+    original = sentence(rng, 120).split()
+
+    def edited(words, places):
+        return [f"edit{rng.random()}" if i in places else w for i, w in enumerate(words)]
+
+    variant = edited(original, {10, 30, 50, 70})  # beyond 85% of the original
+    copies = [original, variant]
+    copies += [edited(original, {rng.randrange(120)}) for _ in range(30)]
+    copies += [edited(variant, {rng.randrange(120)}) for _ in range(10)]
+    copies += [edited(original, set(rng.sample(range(120), 6))) for _ in range(20)]
+    sets = [{tuple(c[i : i + 3]) for i in range(len(c) - 2)} for c in copies]
+    group = list(range(len(copies)))
+    for _ in copies:
+        group = [min(group[j] for j, t in enumerate(sets) if 100 * len(s & t) >= 85 * len(s | t)) for s in sets]
+    rows = near_duplicates(documents(spark, [(i, " ".join(c)) for i, c in enumerate(copies)]), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+    assert len(set(group)) > 2
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(5, text), (2, text + " more"), (None, text), (3, None), (4, ""), (9, "short"), (9, "other words")]
