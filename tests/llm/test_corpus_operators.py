@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from sessionlens.llm.decontamination import edit_distance, find_contamination, remove_contaminated
+from sessionlens.llm.decontamination import ItemIndex, edit_distance, find_contamination, remove_contaminated
 from sessionlens.llm.near_duplicates import keep_one_of_each, near_duplicates
 from sessionlens.llm.packing import best_fit, empty_bins, pack_documents
 from sessionlens.llm.repeated_lines import remove_repeated_lines
@@ -170,6 +170,25 @@ def test_leaks_are_found_with_edits(spark):
     assert find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def leaked(items, rng, edits):
+    """A made-up text around each item, with that share of the item's characters changed; the numbers of those found."""
+    texts = []
+    for text in items:
+        changed = list(text)
+        for at in rng.sample(range(len(text)), int(len(text) * edits)):
+            changed[at] = rng.choice(["x", "", changed[at] + "y"])
+        texts.append(f"{sentence(rng, 40)} {''.join(changed)} {sentence(rng, 40)}")
+    return {t for t, i, _ in ItemIndex(list(enumerate(items))).search(texts) if t == i}
+
+
+@pytest.mark.parametrize("edits", [0.1, 0.15, 0.2])
+@pytest.mark.parametrize("words", [5, 16, 38])
+def test_leaks_are_found_with_many_scattered_edits(words, edits):
+    rng = random.Random(words)
+    items = [" ".join("".join(rng.choices("abcdefghiklmnorstu", k=rng.randint(2, 8))) for _ in range(words)) for _ in range(300)]
+    assert len(leaked(items, rng, edits)) >= 0.97 * len(items)
+
+
 def test_toxicity_on_held_out_misspellings(spark):
     # Invented insults between harmless syllables.
     rng = random.Random(6)
