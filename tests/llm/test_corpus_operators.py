@@ -189,6 +189,17 @@ def test_leaks_are_found_with_many_scattered_edits(words, edits):
     assert len(leaked(items, rng, edits)) >= 0.97 * len(items)
 
 
+def test_short_items_and_texts_without_spaces_are_found():
+    rng = random.Random(3)
+    items = ["".join(rng.choices("abcdefghiklmnorstu", k=size)) for size in range(1, 70)]
+    assert len(leaked(items, rng, 0)) == len(leaked(items, rng, 0.2)) == len(items)
+    # Random characters, as in running Chinese text.
+    signs = [chr(c) for c in range(0x4E00, 0x5E00)]
+    items = ["".join(rng.choices(signs, k=size)) for size in (4, 12, 30, 90, 200)]
+    texts = ["".join(rng.choices(signs, k=300)) + item + "".join(rng.choices(signs, k=300)) for item in items]
+    assert list(ItemIndex(list(enumerate(items))).search(texts)) == [(i, i, 0) for i in range(len(items))]
+
+
 def test_toxicity_on_held_out_misspellings(spark):
     # Invented insults between harmless syllables.
     rng = random.Random(6)
