@@ -60,21 +60,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _hashed(docs: DataFrame, words: int, keep: int | None) -> DataFrame:
-    """(doc_id, set_id, n_shingles, hashes): the ``keep`` smallest hashes, or all of them."""
+    """``docs`` with (set_id, n_shingles, hashes) instead of text: the ``keep`` smallest hashes, or all of them."""
+    ids = [c for c in docs.columns if c != "text"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = list(shingle_sets(part.column("text"), words))
                 columns = [
-                    part.column("doc_id"),
+                    *(part.column(c) for c in ids),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     _lists([s[:keep] for s in sets]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "hashes"])
+                yield pa.RecordBatch.from_arrays(columns, [*ids, "set_id", "n_shingles", "hashes"])
 
-    return docs.mapInArrow(rows, "doc_id long, set_id binary, n_shingles long, hashes array<long>")
+    return docs.mapInArrow(rows, ", ".join(f"{c} long" for c in ids) + ", set_id binary, n_shingles long, hashes array<long>")
 
 
 def required_overlap(size: Column, similarity: float) -> Column:
@@ -91,10 +92,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     document). Null and empty texts have no shingles and no links. A null doc_id
     takes part like any other and is never the smallest one if another exists.
     Rows with equal ids keep their own texts and links."""
+    return _grouped(docs, words, percent).drop("text_id")
+
+
+def _text_id(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with a text_id, which tells rows with equal ids apart."""
     spark = docs.sparkSession
     stage = Stage(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stage.keep(_hashed(texts, words, SKETCH), "signatures")
+    signed = stage.keep(_hashed(texts.withColumn("text_id", _text_id(F.col("text"))), words, SKETCH), "signatures")
 
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("hashes").alias("sketch")
@@ -122,9 +132,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labelled = classes.select("set_id", "node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = labelled.join(smallest, "component").select("set_id", "component_id")
-    found = signed.select("doc_id", "set_id", "n_shingles").join(of_class, "set_id", "left")
+    found = signed.select("doc_id", "text_id", "set_id", "n_shingles").join(of_class, "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return found.select("doc_id", "text_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def _shared_hashes(classes: DataFrame, similarity: float) -> DataFrame:
@@ -226,7 +236,8 @@ def _unconnected(differences: DataFrame, percent: int) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
 
-    All columns stay. Documents without words stay, as they are linked with nothing;
-    rows that repeat a kept doc_id stay with it."""
-    dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.alias("d").join(dropped.distinct().alias("x"), F.expr("d.doc_id <=> x.dropped_id"), "left_anti")
+    All columns stay. Documents without words stay, as they are linked with nothing.
+    Of rows with equal or null ids, only those go whose own text is in another document's group."""
+    dropped = _grouped(docs, words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), "text_id").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("x.dropped_id")) & (_text_id(F.col("d.text")) == F.col("x.text_id"))
+    return docs.alias("d").join(dropped.alias("x"), same, "left_anti")

@@ -97,6 +97,13 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unique_texts_stay_beside_duplicates_of_the_same_id(spark):
+    text = " ".join(map(str, range(50)))
+    rows = [(1, text), (None, text), (None, "unique without an id"), (7, text + " more"), (7, "unique under a repeated id"), (None, None)]
+    kept = keep_one_of_each(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[0], rows[2], rows[4], rows[5]}
+
+
 def brute_force_lines(docs, least):
     """Delete every line that lies in a run of enough words with an earlier copy."""
     lines = {d: [x for x in (t or "").split("\n")] for d, t in docs}
