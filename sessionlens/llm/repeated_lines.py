@@ -34,7 +34,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     rows = whole.where("doc.text is not null").select(F.col("doc.doc_id").alias("doc_id"), version.alias("version"), F.posexplode(lines).alias("pos", "found"))
     rows = rows.select("doc_id", "version", "pos", F.col("found.at").alias("at"), F.xxhash64(line).alias("line"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"))
     again = rows.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1").select("line")
-    runs = _named_runs(rows.join(again, "line"), least_words)
+    once = rows.join(again, "line").dropDuplicates(["doc_id", "version", "pos"])  # repeated rows are one place
+    runs = _named_runs(once, least_words)
 
     place = F.struct("doc_id", "version", F.col("lines")[0])
     first = runs.groupBy("name", "lines_in_run").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")

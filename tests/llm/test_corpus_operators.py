@@ -138,6 +138,13 @@ def test_repeated_runs_match_brute_force(spark, least):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_as_one_place(spark):
+    passage = "\n".join(f"{sentence(random.Random(i), 8)}" for i in range(10))
+    rows = [(1, f"first\n{passage}"), (2, f"{passage}\nsecond"), (2, f"{passage}\nsecond"), (None, "alone " * 60), (None, "alone " * 60)]
+    got = sorted((r.doc_id or 0, r.text, r.removed_lines) for r in remove_repeated_lines(documents(spark, rows)).collect())
+    assert got == [(0, "alone " * 60, 0)] * 2 + [(1, rows[0][1], 0)] + [(2, "second", 10)] * 2
+
+
 def plain_distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
