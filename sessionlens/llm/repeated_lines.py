@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 #: Runs of fewer words are left alone: headings, greetings and the like.
 LEAST_WORDS = 50
+#: Scripts written without spaces: two of their characters count as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]{{1,2}}|[^\s\p{{Z}}{UNSPACED}]+"
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -32,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     lines = F.filter(F.transform(F.split("doc.text", "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line"))), lambda x: F.trim(x["line"]) != "")
     line = F.col("found.line")
     rows = whole.where("doc.text is not null").select(F.col("doc.doc_id").alias("doc_id"), version.alias("version"), F.posexplode(lines).alias("pos", "found"))
-    rows = rows.select("doc_id", "version", "pos", F.col("found.at").alias("at"), F.xxhash64(line).alias("line"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"))
+    rows = rows.select("doc_id", "version", "pos", F.col("found.at").alias("at"), F.xxhash64(line).alias("line"), F.greatest(F.lit(1), F.regexp_count(line, F.lit(WORD))).alias("words"))
     again = rows.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1").select("line")
     once = rows.join(again, "line").dropDuplicates(["doc_id", "version", "pos"])  # repeated rows are one place
     runs = _named_runs(once, least_words)

@@ -145,6 +145,14 @@ def test_repeated_rows_count_as_one_place(spark):
     assert got == [(0, "alone " * 60, 0)] * 2 + [(1, rows[0][1], 0)] + [(2, "second", 10)] * 2
 
 
+def test_words_of_a_repeated_run_need_no_spaces(spark):
+    tabs = "\t".join(map(str, range(60)))
+    signs = "".join(chr(0x4E00 + i) for i in range(120))  # stands for running Chinese text
+    rows = [(i, f"{i}\n{text}") for i, text in enumerate([tabs, tabs, signs, signs, signs[:40], signs[:40]])]
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 0}
+
+
 def plain_distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
