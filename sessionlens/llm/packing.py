@@ -153,6 +153,6 @@ def _packed(pieces: DataFrame, capacity: int, tag: int) -> DataFrame:
             sequence_id=(placed["group"].to_numpy() << 32 | number) * 4 + tag, offset=offset - offset[first], free=capacity - fill[number]
         ).drop(columns="group")
 
-    # The piece's own content is part of the hash, so repeated ids spread too.
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "start"), F.lit(groups))
+    # The row's number is part of the hash, so equal rows spread too.
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "start", F.monotonically_increasing_id()), F.lit(groups))
     return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack, PACKED + ", free long")

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+from sessionlens.llm import packing
 from sessionlens.llm.decontamination import ItemIndex, edit_distance, find_contamination, remove_contaminated
 from sessionlens.llm.near_duplicates import keep_one_of_each, near_duplicates
 from sessionlens.llm.packing import best_fit, empty_bins, pack_documents
@@ -293,6 +294,13 @@ def test_packing_places_every_token_once(spark, tokenizer_file):
     assert pack_documents(documents(spark, []), tokenizer_file).count() == 0
 
 
+def test_equal_pieces_spread_over_packing_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    pieces = spark.range(400).selectExpr("cast(null as long) doc_id", "0 piece", "0L start", "1L length", "7L ids_crc32")
+    packed = packing._packed(pieces, 4096, 1).toPandas()
+    assert len(packed) == 400 and packed.groupby("sequence_id").size().max() < 120
+
+
 def test_local_search_empties_bins():
     # Each pair of 60s leaves room that only an exchange can use.
     sizes = [50, 50, 60, 40, 70, 30, 45, 55]
