@@ -1,7 +1,7 @@
 """The text operators as runnable queries over a folder of Parquet tables.
 
 ``documents`` has doc_id and text, ``labels`` doc_id and toxic, ``benchmark``
-item_id and text. The tokenizer is ``word_bpe_49k.json`` in the folder that the
+item_id and text, ``pages`` page_id, url and html. The tokenizer is ``word_bpe_49k.json`` in the folder that the
 environment variable TOKENIZER_DIR names; it must be there on every executor."""
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.llm.collocations import collocations
 from sessionlens.llm.common import Stage
 from sessionlens.llm.decontamination import find_contamination
 from sessionlens.llm.fingerprints import compare_with_next
+from sessionlens.llm.html_text import extract_main_text
 from sessionlens.llm.licenses import scan_licenses
 from sessionlens.llm.near_duplicates import near_duplicates
 from sessionlens.llm.packing import pack_documents
@@ -96,3 +98,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(table(spark, data_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return collocations(table(spark, data_dir, "documents"))
