@@ -33,7 +33,7 @@ BITMAP_BITS = 1 << 26
 #: Words of a phrase, at most.
 LONGEST = 4
 #: Phrases that a task counts before it passes the automata on, and those of a range, about.
-SHARD_PHRASES, RANGE_PHRASES = 2_000_000, 2_000_000
+SHARD_PHRASES, RANGE_PHRASES = 1_000_000, 2_000_000
 #: Ranges that hold the count of a single word.
 WORD_COPIES = 8
 CODES = [f"c{i}" for i in range(LONGEST + 1)]
@@ -160,6 +160,8 @@ def _to_automata(phrases: list[Phrases], ranges: int) -> Iterator[tuple[int, byt
     padded = [c + [np.zeros(len(n), np.int64)] * (width - len(c)) for c, _, n in phrases]
     columns = [np.concatenate(c) for c in zip(*padded)]
     lengths, counts = (np.concatenate(c) for c in zip(*(p[1:] for p in phrases)))
+    phrases.clear()  # both copies at once would double the memory
+    del padded
     part = (mix(columns[:3]) % np.uint64(ranges)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(ranges + 1))
@@ -180,7 +182,6 @@ def _count_shard(batches: Iterator[pa.RecordBatch], packed: np.ndarray, pairs: b
         waiting.extend(count_phrases(batch, packed, pairs))
         if sum(len(n) for _, _, n in waiting) >= SHARD_PHRASES:
             yield from passed_on(waiting)
-            waiting = []
     yield from passed_on(waiting)
 
 

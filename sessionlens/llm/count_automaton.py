@@ -99,9 +99,9 @@ class CountAutomaton:
         return columns[::-1], self.levels[depth - 1].weights
 
     def to_bytes(self) -> bytes:
-        """Sizes of the levels, then parents (4 bytes), labels and weights (8 bytes each)."""
+        """Sizes of the levels, then parents (4 bytes), labels (8) and weights (4, enough for the counts of one task)."""
         sizes = np.array([len(self.levels), *(len(v.labels) for v in self.levels)], "<i8")
-        parts = [a.tobytes() for v in self.levels for a in (v.parents.astype("<i4"), v.labels.astype("<i8"), v.weights.astype("<i8"))]
+        parts = [a.tobytes() for v in self.levels for a in (v.parents.astype("<i4"), v.labels.astype("<i8"), v.weights.astype("<u4"))]
         return b"".join([sizes.tobytes(), *parts])
 
     @classmethod
@@ -111,7 +111,7 @@ class CountAutomaton:
         levels, at = [], 8 * (depth + 1)
         for n in map(int, sizes):
             parents = np.frombuffer(data, "<i4", n, at).astype(np.int64)
-            labels, weights = np.frombuffer(data, "<i8", n, at + 4 * n), np.frombuffer(data, "<i8", n, at + 12 * n)
-            levels.append(Level(parents, labels, weights))
-            at += 20 * n
+            labels, weights = np.frombuffer(data, "<i8", n, at + 4 * n), np.frombuffer(data, "<u4", n, at + 12 * n)
+            levels.append(Level(parents, labels, weights.astype(np.int64)))
+            at += 16 * n
         return cls(levels)
