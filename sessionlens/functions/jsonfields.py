@@ -38,6 +38,7 @@ class Field:
     kind is one of:
       ``epoch``  a JSON integer in 0..MAX_EPOCH_S, as bigint
       ``int``    a JSON integer that fits an int
+      ``long``   a JSON integer that fits a bigint
       ``number`` a finite JSON number, integral or not, as double
       ``string`` a JSON string, kept verbatim
       ``ssid``   a JSON string holding a valid session key
@@ -49,11 +50,18 @@ class Field:
     kind: str
     required: bool = True
     default: object = None
+    #: Key in the log line, if it isn't ``name``.
+    key: str | None = None
+
+    @property
+    def source(self) -> str:
+        return self.key or self.name
 
 
 _SPARK_TYPES = {
     "epoch": T.LongType(),
     "int": T.IntegerType(),
+    "long": T.LongType(),
     "number": T.DoubleType(),
     "string": T.StringType(),
     "ssid": T.StringType(),
@@ -72,7 +80,7 @@ def _is_number_tag(tag: Column) -> Column:
 def _typed_value(sub: Column, kind: str, tag: Column) -> Column:
     """The typed value of a field held in the variant ``sub``, or NULL when
     the token type does not fit ``kind``."""
-    if kind == "epoch":
+    if kind in ("epoch", "long"):
         return F.when(tag.isin(*_INT_TAGS), F.try_variant_get(sub, "$", "bigint"))
     if kind == "int":
         return F.when(tag.isin(*_INT_TAGS), F.try_variant_get(sub, "$", "int"))
@@ -131,24 +139,38 @@ def parse_fields(df: DataFrame, fields: list[Field], line: str = "line") -> Data
     ``start_s``.
     """
     names = [f.name for f in fields]
+    sources = [f.source for f in fields]
+    if len(set(sources)) < len(sources):
+        raise ValueError(f"two fields read the same key: {sources}")
+
+    def renamed(struct: Column, *others: str) -> Column:
+        """The struct of found keys under the fields' own names."""
+        if sources == names:
+            return struct
+        parts = [struct.getField(k).alias(n) for k, n in zip(sources, names)]
+        return F.when(struct.isNotNull(), F.struct(*parts, *(struct.getField(o).alias(o) for o in others)))
+
     trimmed = F.expr("trim(BOTH ' \\t\\r\\n' FROM `%s`)" % line)
     braced = trimmed.startswith("{") & trimmed.endswith("}")
     lenient_schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names]
+        [T.StructField(k, T.StringType()) for k in sources]
         + [T.StructField("_corrupt", T.StringType())]
     )
     # All keys of interest in one pass over the variant, as sub-variants.
-    wanted = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+    wanted = "struct<" + ",".join(f"`{k.replace('`', '``')}`:variant" for k in sources) + ">"
 
     parsed = df.withColumn("_w", wrapped_line(line)).withColumn("_v", whole_value("_w", line)).drop("_w")
     fields_df = parsed.withColumns(
         {
             "_braced": F.coalesce(braced, F.lit(False)),
-            "_s": F.try_variant_get(F.col("_v"), "$", wanted),
+            "_s": renamed(F.try_variant_get(F.col("_v"), "$", wanted)),
             "_lenient": F.when(
                 F.col("_v").isNull() & F.coalesce(braced, F.lit(False)) & is_whole_leniently(line),
-                F.from_json(
-                    F.col(line), lenient_schema, LENIENT | {"columnNameOfCorruptRecord": "_corrupt"}
+                renamed(
+                    F.from_json(
+                        F.col(line), lenient_schema, LENIENT | {"columnNameOfCorruptRecord": "_corrupt"}
+                    ),
+                    "_corrupt",
                 ),
             ),
         }

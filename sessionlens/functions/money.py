@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from sessionlens.schemas import CENTS
 
+# Larger amounts count as this much: sums of a million of them still fit DECIMAL(38, 2).
+LARGEST = 1e30
+
 
 def cents(revenue: Column) -> Column:
-    """A revenue double as an exact DECIMAL(38, 2)."""
-    return revenue.cast(CENTS)
+    """A revenue double as an exact DECIMAL(38, 2), within -LARGEST to LARGEST."""
+    return F.greatest(F.least(revenue, F.lit(LARGEST)), F.lit(-LARGEST)).cast(CENTS)
 
 
 def sum_cents(revenue: Column) -> Column:

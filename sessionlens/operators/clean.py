@@ -8,6 +8,8 @@ files and partitions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from sessionlens.functions.jsonfields import Field, parse_fields
 from sessionlens.functions.timefmt import hour_label
 from sessionlens.schemas import (
     CLEAN_COLUMNS,
-    LOG_NAMES,
     MISSING_AD,
     REASONS,
     UNKNOWN_BROWSER,
@@ -44,21 +45,35 @@ LOG_FIELDS = {
         Field("feature1", "number"),
         Field("ssid", "ssid"),
     ],
+    "events": [
+        Field("st", "epoch"),
+        Field("event", "string"),
+        Field("page", "string"),
+        Field("seq", "long"),
+        Field("ssid", "ssid"),
+    ],
 }
 
 
-def parse_log(landing: DataFrame, log: str) -> DataFrame:
+def parse_log(
+    landing: DataFrame, log: str, tz: str = "UTC", keys: dict[str, str] | None = None
+) -> DataFrame:
     """Every landing line with its reject ``reason`` (NULL when accepted) and
-    its typed clean columns. Landing columns are kept."""
-    if log not in LOG_NAMES:
+    its typed clean columns. Landing columns are kept.
+
+    Hours are those of time zone ``tz``. ``keys`` gives the keys that the
+    lines use in place of the field names of LOG_FIELDS, such as
+    ``{"st": "time"}``; other fields keep theirs."""
+    if log not in LOG_FIELDS:
         raise ValueError(f"unknown log {log!r}")
-    parsed = parse_fields(landing, LOG_FIELDS[log])
+    fields = [replace(f, key=(keys or {}).get(f.name)) for f in LOG_FIELDS[log]]
+    parsed = parse_fields(landing, fields)
     ok = F.col("reason").isNull()
     return parsed.withColumns(
         {
             "st_s": F.col("st"),
-            "st_hour": F.when(ok, hour_label(F.col("st"))),
-            "start_hour": F.when(ok, hour_label(F.col("start_s"))),
+            "st_hour": F.when(ok, hour_label(F.col("st"), tz)),
+            "start_hour": F.when(ok, hour_label(F.col("start_s"), tz)),
         }
     )
 
@@ -91,16 +106,6 @@ def rejected(parsed: DataFrame, log: str) -> DataFrame:
     )
 
 
-def clean_log(landing: DataFrame, log: str) -> DataFrame:
-    """The clean table of one log straight from its landing lines."""
-    return accepted(parse_log(landing, log), log)
-
-
-def reject_log(landing: DataFrame, log: str) -> DataFrame:
-    """The rejects of one log straight from its landing lines."""
-    return rejected(parse_log(landing, log), log)
-
-
 def cleaning_summary(parsed_by_log: dict[str, DataFrame]) -> DataFrame:
     """One row per log: lines, accepted, rejected and a count per reason.
 

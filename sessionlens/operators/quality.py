@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.money import cents
 from sessionlens.schemas import REASONS, UNKNOWN_BROWSER
 
 
@@ -186,7 +187,7 @@ def quality_report(parsed_by_log: dict[str, DataFrame]) -> DataFrame:
     ``inline``."""
     unknown = F.count_if(F.col("browser") == UNKNOWN_BROWSER).alias("unknown")
     missing = F.count_if(~F.col("ad_given")).alias("missing_ad")
-    revenue = F.sum(F.col("revenue").cast("decimal(38,2)")).alias("revenue_cents")
+    revenue = F.sum(cents(F.col("revenue"))).alias("revenue_cents")
     grouped = {
         "sessions": _per_key_and_reason(parsed_by_log["sessions"], [unknown]),
         "features": _per_key_and_reason(parsed_by_log["features"], [missing]),

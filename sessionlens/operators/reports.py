@@ -7,7 +7,7 @@ statistics group feature rows by (site, ad) with map-side partial sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions.money import as_money, round_half_up
@@ -110,45 +110,39 @@ def _fail_if(condition: Column, message: str, value: Column) -> Column:
 
 
 def serving_report(facts: DataFrame) -> DataFrame:
-    """The conversion report shaped for its keyed serving table.
-
-    Revenue is rounded half-up to cents and ad is written as text. A repeated
-    key or a text value wider than its column fails the job when the rows are
-    computed; nothing is truncated or dropped. The key check runs over the
-    aggregate's own hash partitioning, so it adds no shuffle."""
-    report = _report(facts, REPORT_KEYS)
-    w = Window.partitionBy(*REPORT_KEYS)
-    checked = report.withColumn(
-        "sessions",
-        _fail_if(
-            F.count(F.lit(1)).over(w) > 1,
-            "serving report key is not unique",
-            F.col("sessions"),
-        ),
+    """The conversion report shaped for its keyed serving table."""
+    return shape_for_store(_report(facts, REPORT_KEYS))
+
+
+def shape_for_store(report: DataFrame) -> DataFrame:
+    """Report rows with ``revenue_cents`` as a keyed store takes them, ordered by the key.
+
+    The store ignores trailing spaces when it compares text, so browsers that
+    differ only in these are merged, after which the report key is unique.
+    Revenue is rounded half-up to cents and ad is written as text. A text value
+    wider than its column fails the job when the rows are computed; nothing is
+    truncated or dropped."""
+    merged = report.withColumn("browser", F.rtrim("browser")).groupBy(*REPORT_KEYS).agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in ("sessions", "conversions", "transactions")],
+        F.sum("revenue_cents").cast(CENTS).alias("revenue_cents"),
     )
-    ad_text = F.col("ad").cast("string")
-    shaped = checked.select(
-        _fail_if(
-            F.length("start_hour") > SERVING_WIDTHS["start_hour"],
-            "start_hour wider than its serving column",
-            F.col("start_hour"),
-        ).alias("start_hour"),
+
+    def fitting(column: str, value: Column) -> Column:
+        return _fail_if(
+            F.length(value) > SERVING_WIDTHS[column], f"{column} wider than its serving column", value
+        ).alias(column)
+
+    return merged.select(
+        fitting("start_hour", F.col("start_hour")),
         "site_id",
         "gr",
-        _fail_if(
-            F.length(ad_text) > SERVING_WIDTHS["ad"], "ad wider than its serving column", ad_text
-        ).alias("ad"),
-        _fail_if(
-            F.length("browser") > SERVING_WIDTHS["browser"],
-            "browser wider than its serving column",
-            F.col("browser"),
-        ).alias("browser"),
+        fitting("ad", F.col("ad").cast("string")),
+        fitting("browser", F.col("browser")),
         "sessions",
         "conversions",
         "transactions",
         round_half_up(as_money(F.col("revenue_cents")), 2).alias("revenue"),
-    )
-    return shaped.orderBy(*REPORT_KEYS)
+    ).orderBy(*REPORT_KEYS)
 
 
 def conversion_rollup(facts: DataFrame) -> DataFrame:

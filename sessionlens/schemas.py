@@ -20,8 +20,10 @@ LOG_TABLES = {
     "sessions": "session_log",
     "orders": "order_log",
     "features": "feature_log",
+    "events": "event_log",
 }
-LOG_NAMES = tuple(LOG_TABLES)
+# The logs that the conversion reports are made of.
+LOG_NAMES = ("sessions", "orders", "features")
 
 PUBLISHED_REPORT_TABLE = "published_report"
 
@@ -50,6 +52,7 @@ CLEAN_COLUMNS = {
         "feature3",
         "feature4",
     ],
+    "events": ["line_id", *KEY_COLUMNS, "event", "page", "seq"],
 }
 
 REPORT_KEYS = ["start_hour", "site_id", "gr", "ad", "browser"]

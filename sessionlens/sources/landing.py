@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionlens.schemas import LANDING_SCHEMA, LOG_TABLES, PUBLISHED_REPORT_TABLE
 
@@ -15,13 +16,27 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_landing(spark: SparkSession, data_dir: str, log: str, spread: bool = True) -> DataFrame:
-    """The landing lines of one log ('sessions', 'orders' or 'features'),
+    """The landing lines of one log ('sessions', 'orders', 'features' or 'events'),
     read under the declared landing schema. ``spread`` spreads a small scan
     over all cores for the costly parse; plain counts do not need it."""
     lines = spark.read.schema(LANDING_SCHEMA).parquet(table_path(data_dir, LOG_TABLES[log]))
     return spread_small_scan(lines) if spread else lines
 
 
+def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of plain UTF-8 text files, in the landing layout.
+
+    A line ends at a line feed, a carriage return, or both together. Lines are
+    numbered for this run only; ``received_at`` is the time the file was written."""
+    lines = spark.read.text(folder)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 

@@ -42,11 +42,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def new_staging_folder(parent: str) -> str:
-    """A fresh, unique staging folder name below ``parent``."""
-    return os.path.join(parent, f"_staging-{uuid.uuid4().hex}")
-
-
 def write_table(df: DataFrame, path: str, files: int | None = None) -> None:
     """Replace the Parquet table at ``path``; ``files`` repartitions first."""
     out = df.repartition(files) if files else df
@@ -80,8 +75,8 @@ def read_tsv(spark: SparkSession, path: str, schema: str, header: bool = False)
     return spark.read.schema(schema).options(**VERBATIM).option("header", header).csv(path)
 
 
-def execute_ddl(spark: SparkSession, url: str, statement: str) -> None:
-    """Run one DDL statement against a JDBC database from the driver."""
+def execute(spark: SparkSession, url: str, statement: str) -> None:
+    """Run one statement against a JDBC database from the driver, committed as a whole."""
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url)
     try:
@@ -109,7 +104,12 @@ def table_exists(spark: SparkSession, url: str, table: str) -> bool:
 def ensure_table(spark: SparkSession, url: str, table: str, ddl: str) -> None:
     """Create a serving table from ``ddl`` unless it exists already."""
     if not table_exists(spark, url, table):
-        execute_ddl(spark, url, ddl)
+        execute(spark, url, ddl)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000) -> None:
+    """Insert ``df`` into an existing table, each partition in bounded batches. Store errors raise."""
+    df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size).mode("append").save()
 
 
 def refresh_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000) -> None:

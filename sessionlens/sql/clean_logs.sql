@@ -35,6 +35,35 @@ f_typed AS (
          try(json_extract_string(line, '$.feature3')) AS x_f3, try(json_extract_string(line, '$.feature4')) AS x_f4
   FROM feature_log
 ),
+e_typed AS (
+  SELECT line_id, file, received_at, line,
+         coalesce(json_valid(line), false) AND coalesce(try(json_type(line)) = 'OBJECT', false) AS is_obj,
+         try(json_type(line, '$.st')) AS t_st, try(json_type(line, '$.event')) AS t_event,
+         try(json_type(line, '$.page')) AS t_page, try(json_type(line, '$.seq')) AS t_seq,
+         try(json_type(line, '$.ssid')) AS t_ssid,
+         try(json_extract_string(line, '$.st')) AS x_st, try(json_extract_string(line, '$.event')) AS x_event,
+         try(json_extract_string(line, '$.page')) AS x_page, try(json_extract_string(line, '$.seq')) AS x_seq,
+         try(json_extract_string(line, '$.ssid')) AS x_ssid
+  FROM event_log
+),
+clean_events AS (
+  SELECT line_id, x_ssid AS ssid,
+         CAST(string_split(x_ssid, ':')[2] AS INTEGER) AS site_id,
+         CAST(x_st AS BIGINT) AS st_s,
+         CAST(string_split(x_ssid, ':')[3] AS BIGINT) AS start_s,
+         strftime(make_timestamp(CAST(x_st AS BIGINT) * 1000000), '%Y-%m-%d %H:00') AS st_hour,
+         strftime(make_timestamp(CAST(string_split(x_ssid, ':')[3] AS BIGINT) * 1000000), '%Y-%m-%d %H:00') AS start_hour,
+         x_event AS event, x_page AS page, CAST(x_seq AS BIGINT) AS seq
+  FROM e_typed
+  WHERE is_obj AND t_ssid = 'VARCHAR' AND len(string_split(x_ssid, ':')) = 3
+    AND regexp_full_match(string_split(x_ssid, ':')[2], '[+-]?[0-9]+')
+    AND regexp_full_match(string_split(x_ssid, ':')[3], '[+-]?[0-9]+')
+    AND try_cast(string_split(x_ssid, ':')[2] AS INTEGER) IS NOT NULL
+    AND coalesce(try_cast(string_split(x_ssid, ':')[3] AS BIGINT) BETWEEN 0 AND 253402300799, false)
+    AND t_st IN ('UBIGINT', 'BIGINT') AND coalesce(try_cast(x_st AS BIGINT) BETWEEN 0 AND 253402300799, false)
+    AND t_event = 'VARCHAR' AND t_page = 'VARCHAR'
+    AND t_seq IN ('UBIGINT', 'BIGINT') AND try_cast(x_seq AS BIGINT) IS NOT NULL
+),
 s_checked AS (
   SELECT *,
          CASE WHEN NOT is_obj THEN 'malformed_json'

@@ -1,10 +1,10 @@
 fresh AS (
-  SELECT start_hour, site_id, gr, ad, browser,
+  SELECT start_hour, site_id, gr, ad, rtrim(browser, ' ') AS browser,
          CAST(count(*) AS BIGINT) AS sessions,
          CAST(count(*) FILTER (WHERE converted) AS BIGINT) AS conversions,
          CAST(sum(transactions) AS BIGINT) AS transactions,
          CAST(round(sum(revenue_cents), 2) AS DOUBLE) AS revenue
-  FROM facts GROUP BY start_hour, site_id, gr, ad, browser
+  FROM facts GROUP BY start_hour, site_id, gr, ad, rtrim(browser, ' ')
 ),
 old AS (SELECT DISTINCT ON (start_hour, site_id, gr, ad, browser) * FROM published_report)
 SELECT coalesce(o.start_hour, n.start_hour) AS start_hour, coalesce(o.site_id, n.site_id) AS site_id,

@@ -10,9 +10,9 @@ Exactly-once output comes from three sinks:
   * the Parquet file sink, whose commit log makes appended rows visible
     exactly once (clean rows, rejects, late orders);
   * per-key state (kept session rows, per-session ad and order totals) in
-    update mode: each micro-batch emits only the keys it changed, which are
-    upserted into a bucketed table (``state_table.merge_by_key``), so a batch
-    costs what it touches, not the whole table;
+    update mode: each micro-batch emits only the keys it changed and writes
+    only their rows (``state_table``), so a batch costs what it touches, not
+    the whole table;
   * small complete-mode aggregates (per site and ad, per arrival hour)
     rewritten by ``foreachBatch``; both are idempotent when a batch replays.
 """
@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.timefmt import hour_label
-from sessionlens.operators import clean, reports, sessions
+from sessionlens.operators import clean, events, reports, sessions
 from sessionlens.schemas import FEATURES, LANDING_SCHEMA, LOG_NAMES, REASONS, REPORT_KEYS
-from sessionlens.streaming.state_table import merge_by_key, read_state
+from sessionlens.sources import table_set
+from sessionlens.streaming.state_table import read_state, write_changes
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,10 +79,10 @@ def _overwrite_each_batch(df: DataFrame, path: str, checkpoint: str, name: str):
 
 
 def _upsert_each_batch(df: DataFrame, path: str, key: str, checkpoint: str, name: str):
-    """Keep an update-mode per-key aggregate as a bucketed, upserted table."""
+    """Keep an update-mode per-key aggregate as a keyed table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, path, key)
+        write_changes(batch, path, key, batch_id)
 
     return (
         df.writeStream.outputMode("update")
@@ -167,7 +168,19 @@ def dedupe_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str
 
 def dedupe_table(spark: SparkSession, path: str) -> DataFrame:
     """The upserted de-duplicated sessions table."""
-    return read_state(spark, path)
+    return read_state(spark, path, "ssid")
+
+
+def cart_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:
+    """Keep, per visit with a cart, whether the cart is left behind. A purchase that
+    lands late changes the visit's row and so takes it off the list."""
+    rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "events"), "events")
+    _run([_upsert_each_batch(events.cart_state(rows), out_path, "ssid", checkpoint, "carts")])
+
+
+def abandoned_carts_table(spark: SparkSession, path: str) -> DataFrame:
+    """The visits that left a filled cart, as of the last line that landed."""
+    return events.abandoned_carts(read_state(spark, path, "ssid"))
 
 
 def ingest_monitor_stream(spark: SparkSession, feeds: dict[str, str], out_path: str, checkpoint: str) -> None:
@@ -236,12 +249,13 @@ def late_orders_table(spark: SparkSession, path: str, final_sessions: DataFrame)
 
 
 def report_state_stream(spark: SparkSession, feeds: dict[str, str], state_dir: str, checkpoint_dir: str) -> None:
-    """Keep per-session state for the hourly report from three streams.
+    """Keep the hourly report current from three streams.
 
     No lateness cut-off applies: each stream folds its rows into one row per
     ssid (kept session row; first ad and feature count; order count and
     exact revenue), so an order landing days late still updates its
-    session. The report is then a batch aggregate over the three states."""
+    session. After each run the report is made anew from these states, not from
+    the lines, and replaces the stored one in one step."""
     rows = {
         log: clean.accepted(clean.parse_log(read_feed(spark, feeds[log]), log), log)
         for log in LOG_NAMES
@@ -259,13 +273,20 @@ def report_state_stream(spark: SparkSession, feeds: dict[str, str], state_dir: s
             for name, df in states.items()
         ]
     )
+    new = table_set.NewVersion(spark, os.path.join(state_dir, "report"))
+    _report_of(spark, state_dir).write.mode("overwrite").parquet(new.path("report"))
+    new.commit()
+
+
+def report_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored hourly conversion report."""
+    folder = table_set.current(spark, os.path.join(state_dir, "report"))
+    return spark.read.parquet(os.path.join(folder, "report")).orderBy(*REPORT_KEYS)
 
 
-def report_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
+def _report_of(spark: SparkSession, state_dir: str) -> DataFrame:
     """The hourly conversion report from the per-session states."""
-    kept = read_state(spark, os.path.join(state_dir, "sessions"))
-    ads = read_state(spark, os.path.join(state_dir, "features"))
-    totals = read_state(spark, os.path.join(state_dir, "orders"))
+    kept, ads, totals = (read_state(spark, os.path.join(state_dir, log), "ssid") for log in ("sessions", "features", "orders"))
     revenue = F.coalesce("revenue_cents", F.lit(0).cast("decimal(38,2)"))
     facts = kept.join(ads, "ssid", "left").join(totals, "ssid", "left").select(
         *REPORT_KEYS[:3],

@@ -1,48 +1,61 @@
-"""A keyed Parquet table that streaming jobs upsert into.
+"""A keyed Parquet table that streaming jobs keep up to date.
 
-Rows live in hash buckets of their key (a partition column). Merging a batch
-of updated keys reads only the buckets those keys fall in (partition
-pruning), replaces the updated keys' rows, and rewrites just those buckets
-with a dynamic partition overwrite. Merging the same batch twice gives the
-same table, so a replayed micro-batch does no harm.
-"""
+A micro-batch writes only the rows of the keys it changed, to a folder named
+after the batch, so it costs what it touches, and a replayed batch writes the
+same folder again. Readers take each key's row of the latest batch. Every
+``COMPACT_EVERY`` batches these rows are written as one snapshot, which readers
+use with the batches after it. The snapshot becomes current in one step (see
+``table_set``); a stop at any point loses nothing. Folders of batches that a
+snapshot covers are no longer read and can be deleted by age."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
-BUCKET = "_bucket"
+from sessionlens.sources import table_set
+
+BATCH = "_batch"
+COMPACT_EVERY = 50
+
 
+def write_changes(changed: DataFrame, path: str, key: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Store the new rows of the keys that batch ``batch_id`` changed, one row per key."""
+    changed.write.mode("overwrite").parquet(os.path.join(path, "changes", f"{BATCH}={batch_id}"))
+    if batch_id % compact_every == compact_every - 1:
+        compact(changed.sparkSession, path, key)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def _latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Each key's latest row, with the number of its batch."""
+    changes = spark.read.parquet(os.path.join(path, "changes"))
+    rows = changes.withColumn(BATCH, F.col(BATCH).cast("long"))
+    try:
+        folder = table_set.current(spark, os.path.join(path, "snapshots"))
+    except FileNotFoundError:
+        pass
+    else:
+        snapshot = spark.read.parquet(os.path.join(folder, "rows"))
+        upto = spark.read.parquet(os.path.join(folder, "upto")).first()[0]
+        rows = rows.where(F.col(BATCH) > upto).unionByName(snapshot)
+    columns = [c for c in rows.columns if c != key]
+    newest = F.max_by(F.struct(*columns), BATCH).alias("row")
+    return rows.groupBy(key).agg(newest).select(key, "row.*").select(*rows.columns)
 
-def merge_by_key(updates: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
-    """Upsert ``updates`` (one row per key) into the bucketed table at ``path``."""
-    spark = updates.sparkSession
-    upd = updates.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if not _exists(spark, path):
-        upd.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+def compact(spark: SparkSession, path: str, key: str) -> None:
+    """Write the latest rows as the snapshot that readers start from."""
+    last = spark.read.parquet(os.path.join(path, "changes")).agg(F.max(F.col(BATCH).cast("long")).alias("upto")).first()[0]
+    if last is None:
         return
-    touched = upd.select(BUCKET).distinct()
-    current = spark.read.schema(upd.schema).parquet(path).join(touched, BUCKET, "left_semi")
-    merged = current.join(upd.select(key), key, "left_anti").unionByName(upd)
-    # Materialise in the shared checkpoint folder before the buckets that were
-    # read are replaced.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    new = table_set.NewVersion(spark, os.path.join(path, "snapshots"))
+    _latest(spark, path, key).write.mode("overwrite").parquet(new.path("rows"))
+    spark.range(1).select(F.lit(last).cast("long").alias("upto")).write.mode("overwrite").parquet(new.path("upto"))
+    new.commit()
+
+
+def read_state(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current row of every key."""
+    return _latest(spark, path, key).drop(BATCH)

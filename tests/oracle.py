@@ -9,7 +9,7 @@ import duckdb
 
 from sessionlens import sql
 
-TABLES = ["session_log", "order_log", "feature_log", "published_report"]
+TABLES = ["session_log", "order_log", "feature_log", "event_log", "published_report"]
 
 
 def duckdb_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:

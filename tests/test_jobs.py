@@ -2,11 +2,17 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from sessionlens.operators.reports import shape_for_store
+from sessionlens.operators.sessions import orders_per_session
 from sessionlens.plans import jobs, reporting
-from sessionlens.sources import storage
+from sessionlens.schemas import LOG_NAMES
+from sessionlens.sources import storage, table_set
+from sessionlens.sources.landing import read_landing
 
 
 def test_clean_job_is_idempotent(spark, small_dir):
@@ -15,8 +21,7 @@ def test_clean_job_is_idempotent(spark, small_dir):
     second = {r.log: tuple(r) for r in jobs.run_clean(spark, small_dir, out).collect()}
     assert first == second
     assert first["sessions"] == ("sessions", 7, 7, 0, 0, 0, 0, 0)
-    assert spark.read.parquet(os.path.join(out, "orders")).count() == 7
-    assert not [p for p in os.listdir(out) if p.startswith("_staging")]
+    assert spark.read.parquet(os.path.join(table_set.current(spark, out), "orders")).count() == 7
 
 
 def test_publish_twice_keeps_rows(spark, small_dir):
@@ -36,16 +41,95 @@ def test_publish_twice_keeps_rows(spark, small_dir):
     }
 
 
-def test_store_key_clash_fails_before_writing(spark):
-    rows = spark.createDataFrame(
-        [("2024-01-01 00:00", 1, 1, "1", "IE"), ("2024-01-01 00:00", 1, 1, "1", "IE ")],
-        "start_hour string, site_id int, gr int, ad string, browser string",
+def test_store_merges_browsers_that_differ_in_trailing_spaces(spark):
+    cells = [("IE", 1, "10.10"), ("IE ", 2, "0.05"), ("ie", 3, "1.00"), (" IE", 4, "2.00")]
+    report = spark.createDataFrame(
+        [("2024-01-01 00:00", 1, 1, -3, b, n, 1, n, Decimal(r)) for b, n, r in cells],
+        "start_hour string, site_id int, gr int, ad int, browser string, sessions long, conversions long, "
+        "transactions long, revenue_cents decimal(38,2)",
     )
-    try:
-        jobs.check_store_keys(rows, ["start_hour", "site_id", "gr", "ad", "browser"], ["browser"])
-    except ValueError:
-        return
-    raise AssertionError("a key clash under trailing-space comparison must fail")
+    rows = {r.browser: (r.ad, r.sessions, r.conversions, r.transactions, r.revenue) for r in shape_for_store(report).collect()}
+    assert rows == {"IE": ("-3", 3, 2, 3, 10.15), "ie": ("-3", 3, 1, 3, 1.0), " IE": ("-3", 4, 1, 4, 2.0)}
+
+
+def test_stopped_clean_leaves_the_previous_tables(spark, small_dir, monkeypatch):
+    out = tempfile.mkdtemp(prefix="sessionlens-clean-stop-")
+    jobs.run_clean(spark, small_dir, out).collect()
+    before = table_set.current(spark, out)
+    writes = []
+
+    def stop_at(n):
+        def write(df, path, files=None):
+            writes.append(path)
+            if len(writes) == n:
+                raise KeyboardInterrupt
+            df.limit(1).write.mode("overwrite").parquet(path)  # a table that must never be seen
+
+        return write
+
+    for n in (1, 2, 3):
+        writes.clear()
+        with monkeypatch.context() as patched:
+            patched.setattr(storage, "write_table", stop_at(n))
+            with pytest.raises(KeyboardInterrupt):
+                jobs.run_clean(spark, small_dir, out)
+        assert table_set.current(spark, out) == before
+        assert spark.read.parquet(os.path.join(before, "sessions")).count() == 7
+    with monkeypatch.context() as patched:  # lost lines are found before the switch
+        patched.setattr(storage, "write_table", stop_at(0))
+        with pytest.raises(RuntimeError, match="lost or doubled"):
+            jobs.run_clean(spark, small_dir, out)
+    assert table_set.current(spark, out) == before
+
+
+def test_append_adds_whole_new_hours_only(spark, small_dir):
+    url = "jdbc:derby:memory:append_test;create=true"
+    fresh = reporting.serving_conversion_report(spark, small_dir)
+    table = "append_report"
+    storage.ensure_table(spark, url, table, f"CREATE TABLE {table} {jobs.REPORT_COLUMNS_DDL}")
+    held = [("2024-01-01 01:00", 9, 1, "1", "Old", 5, 0, 0, 0.0)]
+    storage.append_jdbc(spark.createDataFrame(held, fresh.schema), url, table)
+    expected = held + [("2024-01-01 00:00", 1, 1, "1", "Chrome", 2, 1, 2, 30.3)]
+    for _ in range(2):
+        back = jobs.append_serving_report(spark, small_dir, url, table)
+        assert sorted(tuple(r) for r in back.collect()) == sorted(expected)
+
+
+def test_failed_append_leaves_no_half_hour(spark, small_dir):
+    url, table = "jdbc:derby:memory:append_fail;create=true", "narrow_report"
+    # The store refuses one row of the second hour: only sessions below 2 fit here.
+    ddl = jobs.REPORT_COLUMNS_DDL.replace('"sessions" BIGINT', '"sessions" BIGINT CHECK ("sessions" < 2)')
+    storage.execute(spark, url, f"CREATE TABLE {table} {ddl}")
+    with pytest.raises(Exception, match="(?i)check constraint"):
+        jobs.append_serving_report(spark, small_dir, url, table)
+    assert storage.read_jdbc(spark, url, table).count() == 0
+
+
+def test_text_logs_with_other_keys_and_time_zone(spark, small_dir):
+    """Made-up text files with all three line endings, renamed keys and a blank line."""
+    root = tempfile.mkdtemp(prefix="sessionlens-text-")
+    ends = ["\n", "\r", "\r\n"]
+    for log in LOG_NAMES:
+        lines = [r.line for r in read_landing(spark, small_dir, log).orderBy("line_id").collect()]
+        os.mkdir(os.path.join(root, log))
+        with open(os.path.join(root, log, "a.log"), "w", newline="") as file:
+            for i, line in enumerate(lines):
+                file.write(line.replace('"st"', '"the time"').replace('"ssid"', '"a.key"') + ends[i % 3])
+            file.write("\n" if log == "orders" else "")
+    folders = {log: os.path.join(root, log) for log in LOG_NAMES}
+    keys = {"st": "the time", "ssid": "a.key"}
+    out = os.path.join(root, "clean")
+    found = jobs.report_text_logs(spark, folders, out, "America/Chicago", keys)
+    expected = reporting.hourly_conversion_report_local(spark, small_dir, "America/Chicago")
+    assert [tuple(r) for r in found.collect()] == [tuple(r) for r in expected.collect()]
+    rejects = spark.read.parquet(os.path.join(table_set.current(spark, out), "rejects")).collect()
+    assert [(r.log, r.line, r.reason) for r in rejects] == [("orders", "", "malformed_json")]
+
+
+def test_very_large_revenue_keeps_other_sums_exact(spark):
+    orders = spark.createDataFrame([("a", 1e40), ("b", 0.1), ("b", 0.2), ("c", -1e300)], "ssid string, revenue double")
+    sums = {r.ssid: r.revenue_cents for r in orders_per_session(orders).collect()}
+    assert sums == {"a": Decimal("1e30"), "b": Decimal("0.30"), "c": Decimal("-1e30")}
 
 
 def test_feature_stats_export(spark, small_dir):

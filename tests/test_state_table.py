@@ -1,23 +1,46 @@
-"""The bucketed, keyed upsert behind the streaming state tables."""
+"""The keyed table behind the streaming jobs: changes, replays, snapshots and stops."""
 
 import os
 import tempfile
 
-from sessionlens.streaming.state_table import merge_by_key, read_state
+import pytest
+
+from sessionlens.streaming import state_table
+from sessionlens.streaming.state_table import read_state, write_changes
 
 
 def _table(spark, path):
-    return sorted(tuple(r) for r in read_state(spark, path).select("k", "v").collect())
+    return {r.k: r.v for r in read_state(spark, path, "k").collect()}
+
+
+def _changes(spark, rows):
+    return spark.createDataFrame(list(rows.items()), "k string, v int")
+
+
+def test_latest_change_wins_with_replays_and_snapshots(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sessionlens-state-"), "t")
+    expected = {}
+    for batch in range(7):
+        rows = {f"k{i}": batch * 100 + i for i in range(batch, 20, 3)}
+        for _ in range(2 if batch in (2, 5) else 1):  # a restart replays a batch
+            write_changes(_changes(spark, rows), path, "k", batch, compact_every=3)
+        expected |= rows
+        assert _table(spark, path) == expected
+    changed = os.listdir(os.path.join(path, "changes", "_batch=6"))
+    assert sum(f.endswith(".parquet") for f in changed) <= 4  # a batch writes its own rows only
 
 
-def test_upsert_replaces_only_given_keys_and_replays_cleanly(spark):
+def test_stopped_snapshot_changes_nothing(spark, monkeypatch):
     path = os.path.join(tempfile.mkdtemp(prefix="sessionlens-state-"), "t")
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v int")
-    merge_by_key(first, path, "k", buckets=8)
-    update = spark.createDataFrame([("k3", 300), ("k7", 700), ("new", 1)], "k string, v int")
-    merge_by_key(update, path, "k", buckets=8)
-    once = _table(spark, path)
-    merge_by_key(update, path, "k", buckets=8)
-    assert _table(spark, path) == once
-    expected = sorted([(f"k{i}", i) for i in range(50) if i not in (3, 7)] + [("k3", 300), ("k7", 700), ("new", 1)])
-    assert once == expected
+    write_changes(_changes(spark, {"a": 1, "b": 2}), path, "k", 0)
+
+    def stop(self):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(state_table.table_set.NewVersion, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write_changes(_changes(spark, {"a": 3}), path, "k", 1, compact_every=2)
+    assert _table(spark, path) == {"a": 3, "b": 2}
+    write_changes(_changes(spark, {"a": 3}), path, "k", 1, compact_every=2)
+    assert _table(spark, path) == {"a": 3, "b": 2}
