@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Events after which a message's earlier text no longer counts.
-RESETS = ("message", "edit", "regenerate")
 
 
 def escape(text: Column) -> Column:
@@ -22,6 +20,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    """A role on one line: a backslash becomes ``\\s``, a line feed ``\\n``; then as any text."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")))
+
+
+def unescape_role(role: Column) -> Column:
+    return F.replace(F.replace(unescape(role), F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\"))
+
+
 def final_messages(events: DataFrame) -> DataFrame:
     """Fold events (conv_id, seq, message, kind, role, text) into (conv_id, place, role, text).
 
@@ -47,10 +54,10 @@ def format_chats(events: DataFrame) -> DataFrame:
     """(conv_id, formatted, loss): each chat as one text, and the spans to learn from.
 
     A turn is ``<|im_start|>role``, a line feed, the escaped text, ``<|im_end|>`` and a
-    line feed; line feeds in roles become spaces. ``loss`` lists start and end (behind
+    line feed; line feeds in roles are escaped. ``loss`` lists start and end (behind
     the last character) of every assistant text in ``formatted``, in order."""
     messages = final_messages(events)
-    head = F.concat(F.lit(START), escape(F.translate("role", "\n", " ")), F.lit("\n"))
+    head = F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n"))
     parts = messages.select("conv_id", "place", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     turn = F.concat("head", "body", F.lit(END + "\n"))
     earlier = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +80,7 @@ def read_turns(formatted: Column) -> Column:
     def turn(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)
         text = piece.substr(F.length(role) + 2, F.length(piece) - F.length(role) - 2 - len(END))
-        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+        return F.struct(unescape_role(role).alias("role"), unescape(text).alias("text"))
 
     return F.transform(pieces, turn)
 

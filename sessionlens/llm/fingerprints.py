@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,45 +21,67 @@ from sessionlens.llm.token_store import NULL_KEY
 from sessionlens.llm.words import slices, split_words
 
 SAMPLES = 64
-#: Words are hashed to this many terms, each with its own variates.
-TERMS = 1 << 16
 COLUMNS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
-@cache
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and sample: r and log c (gamma), beta (uniform), and the log value at weight 1."""
-    rng = np.random.default_rng(20240229)
-    shape = (TERMS, SAMPLES)
-    r = rng.standard_gamma(2.0, shape, np.float32)
-    log_c = np.log(rng.standard_gamma(2.0, shape, np.float32))
-    beta = rng.random(shape, np.float32)
-    return r, log_c, beta, log_c - r * (1 - beta)
+def _mixed(hashes: np.ndarray, draw: int) -> np.ndarray:
+    """A 64-bit number for each word hash and sample, another one for each ``draw``."""
+    steps = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(draw)
+    x = hashes[:, None] ^ steps
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def sample(terms: np.ndarray) -> np.ndarray:
-    """Signature of a bag of terms: 16 bits a sample; all ones for an empty bag."""
-    if not len(terms):
+def _uniform(bits: np.ndarray, low: int, size: int) -> np.ndarray:
+    """``size`` bits from ``low`` on as a number between 0 and 1, neither included."""
+    part = ((bits >> np.uint64(low)) & np.uint64((1 << size) - 1)).astype(np.float32)
+    return (part + np.float32(0.5)) * np.float32(2.0**-size)
+
+
+def variates(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word hash and sample: r and log c (both gamma of shape 2), and beta (uniform).
+
+    A gamma variate of shape 2 is the negative logarithm of two uniform ones' product."""
+    first, second = _mixed(hashes, 1), _mixed(hashes, 2)
+    c = -np.log1p(-_uniform(first, 0, 32)) - np.log1p(-_uniform(first, 32, 32))
+    r = -np.log(_uniform(second, 0, 21) * _uniform(second, 21, 21))
+    return r, np.log(c), _uniform(second, 42, 21)
+
+
+def single_values(hashes: np.ndarray) -> np.ndarray:
+    """The value of each word at weight 1, in parts that bound the memory of what lies between."""
+    out = np.empty((len(hashes), SAMPLES), np.float32)
+    for at in range(0, len(hashes), 4096):
+        r, log_c, beta = variates(hashes[at : at + 4096])
+        out[at : at + 4096] = log_c - r * (1 - beta)
+    return out
+
+
+def sample(words: np.ndarray, hashes: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Signature of a bag of words, given as places in ``hashes``: 16 bits a sample; all ones for an empty bag."""
+    if not len(words):
         return np.full(SAMPLES, 0xFFFF, np.uint16)
-    r, log_c, beta, single = _variates()
-    terms, counts = np.unique(terms, return_counts=True)
-    values = single[terms]
+    words, counts = np.unique(words, return_counts=True)
+    values = single[words]
     level = np.zeros(values.shape, np.int32)
     more = np.flatnonzero(counts > 1)
     if len(more):
-        some = terms[more]
-        t = np.floor(np.log(counts[more], dtype=np.float32)[:, None] / r[some] + beta[some])
-        values[more] = log_c[some] - r[some] * (t - beta[some] + 1)
+        r, log_c, beta = variates(hashes[words[more]])
+        t = np.floor(np.log(counts[more], dtype=np.float32)[:, None] / r + beta)
+        values[more] = log_c - r * (t - beta + 1)
         level[more] = t
     picked = values.argmin(0)
-    return ((terms[picked] + level[picked, np.arange(SAMPLES)] * 7919) & 0xFFFF).astype(np.uint16)
+    named = hashes[words[picked]].astype(np.int64) + level[picked, np.arange(SAMPLES)].astype(np.int64) * 7919
+    return (named & 0xFFFF).astype(np.uint16)
 
 
 def fingerprints(texts: list[str]) -> list[np.ndarray]:
     words = split_words(pa.array(texts, pa.large_string()))
     vocabulary = words.vocabulary.to_pylist()
-    terms = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) % TERMS for w in vocabulary), np.int64, len(vocabulary))[words.codes]
-    return [sample(terms[a:b]) for a, b in zip(words.starts.tolist(), words.starts[1:].tolist())]
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in vocabulary), np.uint64, len(vocabulary))
+    single = single_values(hashes)
+    return [sample(words.codes[a:b], hashes, single) for a, b in zip(words.starts.tolist(), words.starts[1:].tolist())]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -115,7 +136,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rows(keys: pa.Array, texts: list[str], following: str) -> pa.RecordBatch:
     changed = [edited(a, b) for a, b in zip(texts, [*texts[1:], following])]
-    own, other = fingerprints([*texts, following]), fingerprints(changed)
+    both = fingerprints([*texts, following, *changed])  # their words are mostly the same
+    own, other = both[: len(texts) + 1], both[len(texts) + 1 :]
     ids = keys.to_numpy()
     columns = [
         pa.array(ids, pa.int64(), mask=ids == NULL_KEY),

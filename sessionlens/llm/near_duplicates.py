@@ -219,7 +219,9 @@ def _unconnected(differences: DataFrame, percent: int) -> DataFrame:
     their rarest differences meet, and copies with edits of their own stay apart."""
     unit = 2 * (100 + percent)
     each = differences.withColumn("size", F.size("differing")).withColumn("difference", F.explode("differing")).drop("differing")
-    common = each.groupBy("leader", "difference").agg(F.count("*").alias("classes")).where("classes > 1")
+    # A difference within one component brings no two of them together.
+    common = each.groupBy("leader", "difference").agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = common.where("low < high").drop("low", "high")
     own = Window.partitionBy("leader", "node")  # at most one row per difference
     ranked = each.join(common, ["leader", "difference"]).withColumn("rank", F.row_number().over(own.orderBy("classes", "difference")))
     # Shared differences from this one on, and how many come before it, unshared ones included.

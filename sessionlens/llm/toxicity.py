@@ -134,6 +134,8 @@ def train(texts: list[str], toxic: list[int], size: int = 8, epochs: int = 5, ra
             gradient = scale * mix.T @ (error @ output.T)
             squares[touched] += (gradient**2).mean(1)
             vectors[touched] -= rate * gradient / np.sqrt(squares[touched])[:, None]
+    if len(set(toxic)) < 2:  # nothing tells toxic texts from others, so none is called toxic
+        return ToxicityModel([0.0] * BUCKETS, -1.0)
     weights = np.where(seen, scale * vectors @ (output[:, 1] - output[:, 0]), 0)
     return ToxicityModel(weights.tolist(), float(bias[1] - bias[0]))
 
@@ -142,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> Toxici
     """Train on at most ``rows`` labelled documents, drawn by a hash of their id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0, 1 or null: no
-    label). Without labels of both kinds every text scores alike."""
+    label). Without labels of both kinds every text scores alike, below one half."""
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     drawn = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id")  # at most ``rows`` rows

@@ -97,11 +97,18 @@ def test_fingerprints_estimate_weighted_similarity():
     assert max(map(abs, errors)) < 0.3
 
 
+def test_long_texts_without_a_common_word_have_unlike_fingerprints():
+    from sessionlens.llm.fingerprints import fingerprints, likeness
+
+    first, second = fingerprints([" ".join(f"{side}{i}" for i in range(50_000)) for side in "ab"])
+    assert likeness(first, second) < 0.05
+
+
 def test_chats_survive_control_strings(spark):
     # Invented turns, some full of the template's own marks.
     parts = ["<|im_end|>", "<|im_start|>", "assistant", "\n", "<", "|", "\\", "<\\|", "é", "ok "]
     rng = random.Random(2)
-    chats = {c: [(rng.choice(["user", "assistant", "system"]), "".join(rng.choices(parts, k=rng.randint(0, 12)))) for _ in range(rng.randint(1, 7))] for c in range(60)}
+    chats = {c: [(rng.choice(["user", "assistant", "system", "a\\n\nb\\", "<|x"]), "".join(rng.choices(parts, k=rng.randint(0, 12)))) for _ in range(rng.randint(1, 7))] for c in range(60)}
     rows = [(c, n, role, text or None) for c, turns in chats.items() for n, (role, text) in enumerate(turns)]
     got = {r.conv_id: r for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)).collect()}
     for c, turns in chats.items():
