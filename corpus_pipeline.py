@@ -18,17 +18,32 @@ from sessionlens.llm.repeated_lines import remove_repeated_lines
 from sessionlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model trained on ``labels`` doesn't call toxic."""
+    """Documents that a model trained on ``labels`` doesn't call toxic.
+
+    Without toxic or without clean labels all documents stay, as do those with a
+    null or empty text unless most such labelled ones are toxic. Repeated rows fare alike."""
     model = fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, "toxicity_score").where("toxicity_score < 0.5").select(docs.columns)
+    score = free_name(docs, "toxicity_score")
+    return score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without later copies of repeated runs of lines; n_chars follows the text."""
-    cut = remove_repeated_lines(docs)
+    own = free_name(docs, "removed_lines_of_docs")
+    cut = remove_repeated_lines(docs.withColumnRenamed("removed_lines", own))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    if "removed_lines" in docs.columns:
+        cut = cut.drop("removed_lines").withColumnRenamed(own, "removed_lines")
     return cut.select(docs.columns)
 
 
