@@ -6,10 +6,13 @@
    searched by several patterns of letters, some with gaps that may hold edits.
 2. Around a seed of a long item, the letters next to it must mostly agree as well.
 3. 64 characters of the item are compared with the text there, many at once.
-4. What is left is compared by edit distance over the whole item."""
+4. What is left is compared by edit distance over the whole item.
+
+Items of a word or two are found unchanged and as whole words only."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -24,6 +27,11 @@ from sessionlens.llm.words import slices
 
 #: Edits, as a share of the item's length, up to which a passage counts as the item.
 EDITS = 0.2
+#: Shorter items must stand in a text as they are, as whole words: with edits, or inside
+#: other words ("water" in "later", "yes" in "yesterday"), most texts hold them by chance.
+EDITED_FROM = 16
+#: A letter or digit of a script that parts words: Thai, Lao, Burmese, Khmer, kana and Han don't.
+PARTED = r"[^\W_\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]"
 #: Letters that a seed of a long item compares. With a fifth of the letters edited, an item of
 #: 90 characters keeps a seed of one of these patterns in more than 98 of 100 cases.
 PATTERNS = ("11111111", "111010010111", "11011000101011")
@@ -46,6 +54,13 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def whole_words(item: str) -> re.Pattern:
+    """Finds ``item`` where no word goes on before or after it."""
+    before = f"(?<!{PARTED})" if re.match(PARTED, item) else ""
+    after = f"(?!{PARTED})" if re.match(PARTED, item[-1:]) else ""
+    return re.compile(before + re.escape(item) + after)
+
+
 def letters(text: str) -> np.ndarray:
     """One byte for each character; ASCII stays as it is."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -144,6 +159,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int | None, str]]):
         self.texts = [plain(t) for _, t in items]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.allowed = np.where(self.sizes < EDITED_FROM, 0, (self.sizes * EDITS).astype(np.int64))
+        self.whole_words = {i: whole_words(t) for i, t in enumerate(self.texts) if 0 < len(t) < EDITED_FROM}
         data = letters(PAD + "".join(t + PAD for t in self.texts))
         self.words = eights(data)
         self.starts = len(PAD) + np.cumsum(self.sizes + len(PAD)) - self.sizes - len(PAD)
@@ -162,9 +179,9 @@ class ItemIndex:
             self.bits[inside, data[self.starts[item[inside]] + self.block_start[inside] + i] & 63] |= np.uint64(1 << i)
 
         pieces: dict[int, list[int]] = defaultdict(list)
-        for start, size in zip(self.starts.tolist(), self.sizes.tolist()):
+        for start, size, edits in zip(self.starts.tolist(), self.sizes.tolist(), self.allowed.tolist()):
             if 0 < size <= BLOCK:
-                count = int(size * EDITS) + 1
+                count = edits + 1
                 pieces[size // count] += range(start, start + size // count * count, size // count)
         self.short = [Seeds("1" * size, self.words, np.array(places)) for size, places in sorted(pieces.items())]
         long = np.flatnonzero(self.sizes > BLOCK)
@@ -194,15 +211,22 @@ class ItemIndex:
         seeds = chain((x for index in self.short for x in index.find(inside)), (self._likely(words, *x) for index in self.long for x in index.find(inside)))
         found = [self._compared(data, *x) for x in gathered(seeds)]
         best: dict[tuple[int, int], int] = {}
+        parts_of_words: set[tuple[int, int]] = set()
         for item, band in np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0).tolist():
-            wanted, slack = self.texts[item], int(self.sizes[item] * EDITS)
+            wanted, slack = self.texts[item], int(self.allowed[item])
             begin, end = band * BLOCK - slack, (band + 1) * BLOCK + len(wanted) + slack
             # The passage may begin or end in a neighbouring text: each one is compared on its own.
             for text in range(np.searchsorted(ends, begin), min(np.searchsorted(ends, end) + 1, len(texts))):
-                if best.get((text, item), 1) > 0:
+                if item in self.whole_words:
+                    if (text, item) not in best and (text, item) not in parts_of_words:
+                        if self.whole_words[item].search(texts[text]):
+                            best[text, item] = 0
+                        else:
+                            parts_of_words.add((text, item))
+                elif best.get((text, item), 1) > 0:
                     start = int(ends[text]) - len(texts[text])
                     edits = edit_distance(wanted, joined[max(begin, start) : min(end, int(ends[text]))])
-                    if edits <= EDITS * len(wanted):
+                    if edits <= slack:
                         best[text, item] = min(edits, best.get((text, item), edits))
         return [(text, item, edits) for (text, item), edits in sorted(best.items())]
 
@@ -223,7 +247,7 @@ class ItemIndex:
         block = np.minimum(self.first_block[item] + np.maximum(0, inner - BLOCK // 4) // (BLOCK // 2), last)
         size = self.block_size[block]
         whole = self.sizes[item] <= BLOCK
-        allowed = np.where(whole, (size * EDITS).astype(np.int64), BLOCK_EDITS)
+        allowed = np.where(whole, self.allowed[item], BLOCK_EDITS)
         shift = np.where(whole, allowed, SHIFT)
         begin = np.maximum(0, at - inner + self.block_start[block] - shift)
         # Seeds of one passage mostly ask for the same comparison.
@@ -263,7 +287,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): every benchmark item (item_id, text) that a document (doc_id, text) holds.
 
     Case and white space don't count as edits; up to a fifth of the item's characters
-    may differ. Null and empty texts hold nothing, and blank items are in no text.
+    may differ. Items of fewer than EDITED_FROM characters count only unchanged and as
+    whole words. Null and empty texts hold nothing, and blank items are in no text.
     Repeated rows are reported as often as they occur."""
     schema = "doc_id long, item_id long, edits long"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

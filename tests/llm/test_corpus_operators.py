@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from sessionlens.llm import packing
-from sessionlens.llm.decontamination import ItemIndex, edit_distance, find_contamination, remove_contaminated
+from sessionlens.llm.decontamination import EDITED_FROM, ItemIndex, edit_distance, find_contamination, remove_contaminated
 from sessionlens.llm.near_duplicates import keep_one_of_each, near_duplicates
 from sessionlens.llm.packing import best_fit, empty_bins, pack_documents
 from sessionlens.llm.repeated_lines import remove_repeated_lines
@@ -215,7 +215,9 @@ def test_leaks_are_found_with_many_scattered_edits(words, edits):
 def test_short_items_and_texts_without_spaces_are_found():
     rng = random.Random(3)
     items = ["".join(rng.choices("abcdefghiklmnorstu", k=size)) for size in range(1, 70)]
-    assert len(leaked(items, rng, 0)) == len(leaked(items, rng, 0.2)) == len(items)
+    assert len(leaked(items, rng, 0)) == len(items)
+    edited = {i for i, text in enumerate(items) if len(text) >= EDITED_FROM}
+    assert leaked(items, rng, 0.2) >= edited
     # Random characters, as in running Chinese text.
     signs = [chr(c) for c in range(0x4E00, 0x5E00)]
     items = ["".join(rng.choices(signs, k=size)) for size in (4, 12, 30, 90, 200)]
@@ -223,6 +225,12 @@ def test_short_items_and_texts_without_spaces_are_found():
     assert list(ItemIndex(list(enumerate(items))).search(texts)) == [(i, i, 0) for i in range(len(items))]
 
 
+def test_words_are_not_found_in_other_words():
+    items = ["yes", "water", "42", "(no)", "photosynthesis", "水"]
+    texts = ["Yesterday, two hours later", "waters 420 142 photosyntheses", "say YES; water", "it is 42.", "why(no)t", "Photosynthesis", "河水流", "eyes yes"]
+    assert {(t, i) for t, i, _ in ItemIndex(list(enumerate(items))).search(texts)} == {(2, 0), (2, 1), (3, 2), (4, 3), (5, 4), (6, 5), (7, 0)}
+
+
 def test_toxicity_on_held_out_misspellings(spark):
     # Invented insults between harmless syllables.
     rng = random.Random(6)
