@@ -85,6 +85,15 @@ class SecretScanner:
         return sorted(found, key=lambda s: (s[0], self.order[s[2]]))
 
 
+def characters(data: bytes, places: set[int]) -> dict[int, int]:
+    """Each byte offset with the number of characters before it, from one walk over ``data``."""
+    found, last, count = {}, 0, 0
+    for at in sorted(places):
+        count += len(data[last:at].decode())
+        found[at], last = count, at
+    return found
+
+
 def find_secrets(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text).
 
@@ -100,7 +109,8 @@ def find_secrets(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
                 for data in part.column("text").cast(pa.binary()).to_pylist():
                     spans = scanner.spans(data) if data else []
                     if spans and not data.isascii():  # bytes to characters
-                        spans = [(len(data[:a].decode()), len(data[:b].decode()), kind) for a, b, kind in spans]
+                        place = characters(data, {at for a, b, _ in spans for at in (a, b)})
+                        spans = [(place[a], place[b], kind) for a, b, kind in spans]
                     found.append([{"kind": kind, "start": a, "end": b} for a, b, kind in spans])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, SPANS)], ["doc_id", "spans"])
 
