@@ -7,11 +7,11 @@ statistics group feature rows by (site, ad) with map-side partial sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.money import as_money, round_half_up
-from sessionlens.functions.timefmt import hour_label
+from sessionlens.functions.timefmt import date_label, hour_label
 from sessionlens.schemas import CENTS, FEATURES, REPORT_KEYS
 
 REPORT_COLUMNS = [*REPORT_KEYS, "sessions", "conversions", "transactions", "revenue"]
@@ -52,6 +52,23 @@ def conversion_report(facts: DataFrame) -> DataFrame:
     return _finish(_report(facts, REPORT_KEYS))
 
 
+def browser_normalisation_report(facts: DataFrame) -> DataFrame:
+    """The conversion report, next to the sums over browsers that differ only in
+    case and surrounding spaces: the figures to serve under the folded name."""
+    report = _report(facts, REPORT_KEYS).withColumn("browser_key", F.lower(F.trim("browser")))
+    folded = Window.partitionBy("start_hour", "site_id", "gr", "ad", "browser_key")
+    return report.select(
+        *REPORT_KEYS,
+        "sessions",
+        "conversions",
+        "transactions",
+        as_money(F.col("revenue_cents")).alias("revenue"),
+        "browser_key",
+        *[F.sum(m).over(folded).alias(f"key_{m}") for m in ("sessions", "conversions", "transactions")],
+        as_money(F.sum("revenue_cents").over(folded)).alias("key_revenue"),
+    ).orderBy(*REPORT_KEYS)
+
+
 def conversion_report_fanout(facts: DataFrame) -> DataFrame:
     """The conversion report as a plain three-way join of sessions, feature
     rows and orders would give it: a session with m >= 1 feature rows adds m
@@ -79,6 +96,39 @@ def feature_stats(features: DataFrame) -> DataFrame:
     return features.groupBy("site_id", "ad").agg(*aggs).orderBy("site_id", "ad")
 
 
+def feature_drift(features: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Per site, UTC day and feature: mean and deviation, and how many of the first
+    day's deviations the mean has moved since. Moves beyond ``limit`` are flagged.
+
+    ``shift`` is null when the first day has a single row or equal values only."""
+    day = date_label(F.col("st_s")).alias("day")
+    stats = [
+        F.struct(
+            F.lit(f).alias("feature"),
+            F.count(f).alias("n"),
+            F.avg(f).alias("mean"),
+            F.stddev_samp(f).alias("sd"),
+            (F.min(f) < F.max(f)).alias("varies"),
+        )
+        for f in FEATURES
+    ]
+    daily = features.groupBy("site_id", day).agg(F.array(*stats).alias("stats")).select("site_id", "day", F.inline("stats"))
+    first = F.first(F.struct("mean", "sd", "varies")).over(Window.partitionBy("site_id", "feature").orderBy("day"))
+    shift = F.when(F.col("first.varies"), F.try_divide(F.col("mean") - F.col("first.mean"), F.col("first.sd")))
+    return daily.withColumn("first", first).withColumn("shift", shift).select(
+        "site_id",
+        "day",
+        "feature",
+        "n",
+        "mean",
+        "sd",
+        F.col("first.mean").alias("first_mean"),
+        F.col("first.sd").alias("first_sd"),
+        "shift",
+        F.coalesce(F.abs("shift") > limit, F.lit(False)).alias("flagged"),
+    ).orderBy("site_id", "day", "feature")
+
+
 # Decimal places of each statistic in the served feature table.
 STAT_SCALES = {
     "mean1": 14,

@@ -1,11 +1,11 @@
-"""Queries over page events, traffic channels and earlier states of the report."""
+"""Queries over visits, page events, traffic channels and earlier states of the report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.operators import as_of, channels, events
+from sessionlens.operators import as_of, channels, events, visits
 from sessionlens.operators.sessions import dedupe_sessions
 from sessionlens.plans.inputs import CleanLogs
 
@@ -31,6 +31,29 @@ def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.conversion_attribution(CleanLogs(spark, data_dir).facts)
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors come back on each day after their first, and what they spend."""
+    return visits.visitor_retention(CleanLogs(spark, data_dir).facts)
+
+
+def session_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by their length in minutes, with conversion, per site."""
+    logs = CleanLogs(spark, data_dir)
+    return visits.session_duration_profile(logs.facts, logs.sessions, logs.features)
+
+
+def restore_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose own line never arrived, from what the other logs know."""
+    logs = CleanLogs(spark, data_dir)
+    return visits.restore_missing_sessions(dedupe_sessions(logs.sessions), logs.orders, logs.features, logs.clean("events"))
+
+
+def session_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything known about each session, as nested documents in time order."""
+    logs = CleanLogs(spark, data_dir)
+    return visits.session_histories({log: logs.clean(log) for log in ("sessions", "orders", "features", "events")})
+
+
 def report_by_published_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion report as each published run could have known it."""
     logs = CleanLogs(spark, data_dir)
