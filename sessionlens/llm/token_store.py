@@ -2,8 +2,9 @@
 
 A shard is one binary file:
 
-    header      10 int64: magic, block, number, documents, tokens, bytes per id,
-                index levels, index bits, indexed keys, tokens before it in its block
+    header      12 int64: magic, block, number, documents, tokens, bytes per id,
+                index levels, index bits, indexed keys, tokens before it in its block,
+                smallest and largest key
     keys        int64 per document, ascending
     ends        int64 per document: where its ids end in the payload, in ids
     levels      int64 per index level: its number of bits
@@ -12,7 +13,9 @@ A shard is one binary file:
     ordinals    uint32 per indexed key: its first document in ``keys``
     payload     little-endian ids, 2 bytes each when the vocabulary allows, else 4
 
-Blocks follow each other in key order, and so do the shards of a block."""
+Blocks follow each other in key order, and so do the shards of a block. The manifest
+lists every shard with its smallest and largest key, so a look-up opens only the
+shards that may hold a key."""
 
 from __future__ import annotations
 
@@ -30,12 +33,18 @@ from sessionlens.llm.common import key_block, partitions
 from sessionlens.llm.words import WordEncoder, slices
 
 MAGIC = 0x314B4F54
-HEADER = 10
+HEADER = 12
 END_ID = 1
+MANIFEST = "path string, block long, number long, documents long, tokens long, first_key long, last_key long"
 #: Stands for a null document id, which sorts first.
 NULL_KEY = -(2**63)
 
 
+ARROW_FOUND = pa.schema(
+    [("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("place", pa.struct([("block", pa.int64()), ("number", pa.int64())]))]
+)
+
+
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     """64-bit hash of each key; every seed gives an independent one."""
     with np.errstate(over="ignore"):
@@ -101,7 +110,7 @@ class Shard:
         head = np.frombuffer(content, "<i8", HEADER)
         if head[0] != MAGIC:
             raise ValueError("not a token shard")
-        _, self.block, self.number, docs, tokens, width, levels, bits, indexed, self.before = head.tolist()
+        _, self.block, self.number, docs, tokens, width, levels, bits, indexed, self.before, _, _ = head.tolist()
         at = HEADER * 8
 
         def take(kind: str, count: int) -> np.ndarray:
@@ -124,7 +133,7 @@ class Shard:
         ordinals = np.zeros(len(distinct), "<u4")
         ordinals[index._slots(distinct)] = first
         counts = [len(keys), len(ids), ids.dtype.itemsize, len(index.levels), len(index.bits), len(distinct)]
-        head = np.array([MAGIC, block, number, *counts, before], "<i8")
+        head = np.array([MAGIC, block, number, *counts, before, keys[0], keys[-1]], "<i8")
         parts = [head, keys.astype("<i8"), ends.astype("<i8"), index.levels, np.packbits(index.bits.astype(bool)), index.prints, ordinals, ids]
         return b"".join(p.tobytes() for p in parts)
 
@@ -134,7 +143,9 @@ class Shard:
     def get(self, key: int) -> np.ndarray | None:
         """Ids of the document with this key (the first of several), or None."""
         slot = self.index.slots(np.array([key], np.int64))[0]
-        return None if slot < 0 else self.ids(int(self.ordinals[slot]))
+        place = int(self.ordinals[slot]) if slot >= 0 else -1
+        # A foreign key can have the fingerprint of one in the index.
+        return self.ids(place) if place >= 0 and self.keys[place] == key else None
 
 
 def with_end_ids(ids: np.ndarray, starts: np.ndarray, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +183,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         "maxRecordsPerFile", 1
     ).text(os.path.join(path, "shards"))
     heads = _files(spark, path).select("path", F.substring("content", 1, HEADER * 8).alias("head"))
-    heads.mapInArrow(_manifest, "path string, block long, number long, documents long, tokens long").write.parquet(
+    heads.mapInArrow(_manifest, MANIFEST).write.parquet(
         os.path.join(path, "manifest")
     )
 
@@ -184,8 +195,38 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 def _manifest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         heads = [np.frombuffer(h, "<i8") for h in batch.column("head").to_pylist()]
-        columns = [pa.array([int(h[i]) for h in heads], pa.int64()) for i in (1, 2, 3, 4)]
-        yield pa.RecordBatch.from_arrays([batch.column("path"), *columns], ["path", "block", "number", "documents", "tokens"])
+        columns = [pa.array([int(h[i]) for h in heads], pa.int64()) for i in (1, 2, 3, 4, 10, 11)]
+        yield pa.RecordBatch.from_arrays([batch.column("path"), *columns], ["path", "block", "number", "documents", "tokens", "first_key", "last_key"])
+
+
+def find_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """(doc_id, ids) of the documents with these ids, for a list that fits the driver.
+
+    The manifest names the shards whose key range holds an id, and each of them finds
+    it through its index. Unknown ids have no row; of a repeated id the first document
+    counts. To read most of a store, use ``read_token_store``."""
+    schema = "doc_id long, ids array<int>, place struct<block: long, number: long>"
+    wanted = sorted(set(doc_ids))
+    keys = F.array(*map(F.lit, wanted)).cast("array<long>")
+    in_range = F.exists(keys, lambda k: k.between(F.col("first_key"), F.col("last_key")))
+    paths = [r.path for r in spark.read.parquet(os.path.join(path, "manifest")).where(in_range).select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], schema).drop("place")
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                shard = Shard(content.as_buffer())
+                ids = {key: shard.get(key) for key in wanted}
+                rows = [
+                    {"doc_id": key, "ids": x.astype(np.int32), "place": {"block": shard.block, "number": shard.number}}
+                    for key, x in ids.items()
+                    if x is not None
+                ]
+                yield pa.RecordBatch.from_pylist(rows, ARROW_FOUND)
+
+    files = spark.read.format("binaryFile").load(paths).select("content")
+    return files.mapInArrow(found, schema).groupBy("doc_id").agg(F.min_by("ids", "place").alias("ids"))
 
 
 def read_token_store(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:

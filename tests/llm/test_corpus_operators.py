@@ -12,7 +12,7 @@ from sessionlens.llm.decontamination import EDITED_FROM, ItemIndex, edit_distanc
 from sessionlens.llm.near_duplicates import keep_one_of_each, near_duplicates
 from sessionlens.llm.packing import best_fit, empty_bins, pack_documents
 from sessionlens.llm.repeated_lines import remove_repeated_lines
-from sessionlens.llm.token_store import KeyIndex, read_token_store, write_token_store
+from sessionlens.llm.token_store import KeyIndex, find_documents, read_token_store, write_token_store
 from sessionlens.llm.toxicity import fit_toxicity, score_toxicity
 
 DOCS = "doc_id long, text string, hash string, node int, version long, lines string"
@@ -282,8 +282,14 @@ def test_token_store_round_trip(spark, tokenizer_file, tmp_path):
         assert (row.start, row.n_tokens) == (total, len(row.ids))
         assert row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
         total += row.n_tokens
+    # By id: known ones, a repeated one, and some that the store doesn't hold.
+    looked_up = {r.doc_id: r.ids for r in find_documents(spark, str(tmp_path / "store"), [-5, 4, 4, 10, 5, 10**12]).collect()}
+    first = {r.doc_id: r.ids for r in reversed(got)}
+    assert looked_up == {d: first[d] for d in (-5, 4, 10)}
+    assert find_documents(spark, str(tmp_path / "store"), [10**12]).count() == find_documents(spark, str(tmp_path / "store"), []).count() == 0
     write_token_store(documents(spark, []), str(tmp_path / "none"), tokenizer_file)
     assert read_token_store(spark, str(tmp_path / "none")).count() == 0
+    assert find_documents(spark, str(tmp_path / "none"), [1]).count() == 0
 
 
 def test_packing_places_every_token_once(spark, tokenizer_file):
