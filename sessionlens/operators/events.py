@@ -1,4 +1,5 @@
-"""Page events: ordered funnels, moves between pages, and carts left behind.
+"""Page events: ordered funnels, moves between pages, carts left behind, related
+products and visitors active at a time.
 
 All take the clean events. Lines that arrive twice are one event throughout."""
 
@@ -7,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.keys import visitor_of
+
+MINUTE = 60
 FUNNEL = ("product", "cart", "checkout", "purchase")
 
 
@@ -98,3 +102,42 @@ def cart_state(events: DataFrame) -> DataFrame:
 def abandoned_carts(states: DataFrame) -> DataFrame:
     """The visits whose cart is left behind at the moment."""
     return states.where("left").drop("left")
+
+
+def related_products(events: DataFrame, most: int = 10) -> DataFrame:
+    """Per site and product, the ``most`` others whose viewers overlap most with its own.
+
+    A product is a page without its query part. ``score`` is the share of the viewers of
+    either product who viewed both; ties go to the smaller name. Visitors who viewed the same
+    products are counted together before pairs are made, so common combinations are paired
+    once, however many visitors share them."""
+    product = F.substring_index("page", "?", 1).alias("product")
+    views = events.where("event = 'product'").select("site_id", visitor_of(F.col("ssid")).alias("visitor"), product)
+    # A visitor's products are at most the site's catalogue; collect_set drops repeats before the shuffle.
+    per_visitor = views.groupBy("site_id", "visitor").agg(F.array_sort(F.collect_set("product")).alias("products"))
+    viewed = per_visitor.groupBy("site_id", "products").agg(F.count(F.lit(1)).alias("n"))
+    viewers = viewed.select("site_id", F.explode("products").alias("product"), "n").groupBy("site_id", "product").agg(F.sum("n").alias("viewers"))
+    first = viewed.where(F.size("products") > 1).select("site_id", "products", "n", F.explode("products").alias("product"))
+    pairs = first.select("site_id", "product", "n", F.explode("products").alias("other")).where("product != other")
+    shared = pairs.groupBy("site_id", "product", "other").agg(F.sum("n").alias("shared"))
+    counted = shared.join(viewers, ["site_id", "product"]).join(
+        viewers.select("site_id", F.col("product").alias("other"), F.col("viewers").alias("other_viewers")), ["site_id", "other"]
+    )
+    score = F.col("shared") / (F.col("viewers") + F.col("other_viewers") - F.col("shared"))
+    place = Window.partitionBy("site_id", "product").orderBy(F.desc("score"), "other")
+    ranked = counted.withColumn("score", score).withColumn("rank", F.row_number().over(place))
+    return ranked.where(F.col("rank") <= most).select("site_id", "product", "rank", "other", "shared", "score")
+
+
+def active_minutes(events: DataFrame, minutes: int = 5) -> DataFrame:
+    """(site_id, minute_s, visitor) for each whole minute that follows an event of the
+    visitor by at most ``minutes`` minutes. Rows repeat if a visitor has several events."""
+    begun = F.col("st_s") - F.col("st_s") % MINUTE
+    later = F.array(*(begun + MINUTE * i for i in range(1, minutes + 1)))
+    return events.select("site_id", F.explode(later).alias("minute_s"), visitor_of(F.col("ssid")).alias("visitor"))
+
+
+def active_visitors(events: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per site and whole minute, the distinct visitors with an event in the ``minutes`` minutes before it."""
+    active = active_minutes(events, minutes).dropDuplicates(["site_id", "minute_s", "visitor"])
+    return active.groupBy("site_id", "minute_s").agg(F.count(F.lit(1)).alias("visitors"))

@@ -1,6 +1,6 @@
-"""Learned models over sessions: conversion scoring and behaviour clusters.
+"""Learned models over sessions: conversion scoring, uplift of ads, and behaviour clusters.
 
-Both train with Spark ML on one row per session, so training data is
+All train with Spark ML on one row per session, so training data is
 partitioned like any other table and fitted with distributed iterations.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, Interaction, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +85,52 @@ def conversion_scores(inputs: DataFrame, cutoff_s: int, reg: float = 0.01) -> Da
     )
 
 
+NO_AD = -1
+ADS = (NO_AD, 1, 2, 3)
+
+
+def ad_uplift(inputs: DataFrame, cutoff_s: int, ads: tuple[int, ...] = ADS, reg: float = 0.001) -> DataFrame:
+    """For every session starting at or after ``cutoff_s``: its chance to convert under
+    each of ``ads`` (``p_none`` for no ad, else ``p_<ad>``), the ad with the highest one
+    (ties: the lowest code), and that chance minus ``p_none``.
+
+    One logistic regression learns from the earlier sessions that had one of the ads. Feature
+    means, site and browser each have a weight of their own under every ad, so the best ad
+    can differ between sessions. Missing feature means count as the average session's."""
+    data = inputs.select("ssid", "start_s", "label", "ad", *_MEANS, *(F.col(c).cast("string").alias(c) for c in ("site_id", "browser")))
+    shown = [f"shown_{i}" for i in range(len(ads))]
+    train = data.where((F.col("start_s") < cutoff_s) & F.col("ad").isin(*ads))
+    train = train.withColumns({s: (F.col("ad") == ad).cast("double") for s, ad in zip(shown, ads)})
+    traits = ["site_id", "browser"]
+    described = [
+        Imputer(inputCols=_MEANS, outputCols=[f"{m}_f" for m in _MEANS]),
+        StringIndexer(inputCols=traits, outputCols=[f"{t}_idx" for t in traits], handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=[f"{t}_idx" for t in traits], outputCols=[f"{t}_vec" for t in traits]),
+        VectorAssembler(inputCols=[f"{m}_f" for m in _MEANS], outputCol="means"),
+        StandardScaler(inputCol="means", outputCol="scaled", withMean=True),
+        VectorAssembler(inputCols=["scaled", *(f"{t}_vec" for t in traits)], outputCol="session"),
+    ]
+    session_model = Pipeline(stages=described).fit(train)
+    by_ad = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=shown, outputCol="ad_vec"),
+            Interaction(inputCols=["ad_vec", "session"], outputCol="by_ad"),
+            VectorAssembler(inputCols=["ad_vec", "by_ad"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
+        ]
+    )
+    model = by_ad.fit(session_model.transform(train))
+
+    scored = session_model.transform(data.where(F.col("start_s") >= cutoff_s)).select("ssid", "session")
+    names = ["p_none" if ad == NO_AD else f"p_{ad}" for ad in ads]
+    for column, name in zip(shown, names):
+        under = model.transform(scored.withColumns({s: F.lit(float(s == column)) for s in shown}))
+        scored = under.select(*scored.columns, vector_to_array("probability")[1].alias(name))
+    best = F.greatest(*names)
+    first = F.coalesce(*(F.when(F.col(name) == best, F.lit(ad)) for ad, name in sorted(zip(ads, names))))
+    return scored.select("ssid", *names, first.alias("best_ad"), (best - F.col("p_none")).alias("uplift"))
+
+
 def behaviour_clusters(inputs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster sessions that have feature rows by their standardized feature
     means with k-means, iterating until the centres move less than the

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.operators import analytics, approx, models, sessions
 from sessionlens.plans.inputs import CleanLogs
+from sessionlens.sources.storage import read_table, work_dir, write_table
 
 HEAVY_THRESHOLD = 100
 # The traffic span of missing_hours: 168 hours from 2024-03-06 00:00 UTC, sites 1-4.
@@ -141,15 +143,25 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.feature_medians(CleanLogs(spark, data_dir).features)
 
 
+def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that models learn from, written once: every fitting step reads them again."""
+    logs = CleanLogs(spark, data_dir)
+    path = work_dir(spark, "sessionlens", "runs", f"model-inputs-{uuid.uuid4().hex}")
+    write_table(models.session_inputs(logs.facts, logs.features), path)
+    return read_table(spark, path)
+
+
 def conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion probability of each final-day session from a model trained
     on the earlier days."""
-    logs = CleanLogs(spark, data_dir)
-    inputs = models.session_inputs(logs.facts, logs.features)
-    return models.conversion_scores(inputs, int(SCORING_START.timestamp()))
+    return models.conversion_scores(_model_inputs(spark, data_dir), int(SCORING_START.timestamp()))
+
+
+def ad_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each ad raises the chance to convert of each final-day session."""
+    return models.ad_uplift(_model_inputs(spark, data_dir), int(SCORING_START.timestamp()))
 
 
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour clusters of sessions by their averaged features."""
-    logs = CleanLogs(spark, data_dir)
-    return models.behaviour_clusters(models.session_inputs(logs.facts, logs.features))
+    return models.behaviour_clusters(_model_inputs(spark, data_dir))

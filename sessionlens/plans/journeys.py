@@ -21,6 +21,11 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.page_flow(CleanLogs(spark, data_dir).clean("events"))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten others whose visitors overlap most with its own."""
+    return events.related_products(CleanLogs(spark, data_dir).clean("events"))
+
+
 def source_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by source, next to its channel's."""
     return channels.source_channel_report(CleanLogs(spark, data_dir).facts)

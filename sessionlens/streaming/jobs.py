@@ -183,6 +183,21 @@ def abandoned_carts_table(spark: SparkSession, path: str) -> DataFrame:
     return events.abandoned_carts(read_state(spark, path, "ssid"))
 
 
+def active_visitors_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:
+    """Keep the visitors active on each site before each minute.
+
+    State holds every (site, minute, visitor) once, without a lateness limit, so an event
+    that lands days later still corrects its minutes, and a repeated line changes nothing."""
+    rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "events"), "events")
+    counts = events.active_visitors(rows).select(F.struct("site_id", "minute_s").alias("cell"), "visitors")
+    _run([_upsert_each_batch(counts, out_path, "cell", checkpoint, "active_visitors")])
+
+
+def active_visitors_table(spark: SparkSession, path: str) -> DataFrame:
+    """Active visitors per site and minute, as of the last line that landed."""
+    return read_state(spark, path, "cell").select("cell.*", "visitors")
+
+
 def ingest_monitor_stream(spark: SparkSession, feeds: dict[str, str], out_path: str, checkpoint: str) -> None:
     """Per (log, arrival hour): lines received, accepted and rejected."""
     parts = []

@@ -71,6 +71,31 @@ def test_page_flow_balances(spark, page_events):
     assert {tuple(r) for r in found} == {(*k, n, len(visits[k])) for k, n in moves.items()}
 
 
+def test_related_products(spark, page_events):
+    viewers = defaultdict(set)
+    rows = [(f"v{v % 40}:{v % 3}:{v}", v % 3, 0, 0, event, page) for v, (_, _, _, _, event, page) in enumerate(page_events)]
+    rows += [(f"w{i % 9}:1:{i}", 1, 0, 0, "product", f"/p{i * i % 17}?q={i}") for i in range(80)]
+    for ssid, site, _, _, event, page in rows:
+        if event == "product":
+            viewers[site, page.split("?")[0]].add(ssid.split(":")[0])
+    expected = set()
+    for (site, product), seen in viewers.items():
+        others = [(-len(seen & v) / len(seen | v), o, len(seen & v)) for (s, o), v in viewers.items() if s == site and o != product and seen & v]
+        expected |= {(site, product, i, o, n, -score) for i, (score, o, n) in enumerate(sorted(others)[:10], start=1)}
+    assert {tuple(r) for r in events.related_products(clean_rows(spark, rows)).collect()} == expected
+
+
+def test_active_visitors(spark):
+    rows = [("a:1:0", 1, 59, 1, "view", "/"), ("a:1:9", 1, 60, 1, "view", "/"), ("b:1:0", 1, 300, 1, "view", "/"), ("b:2:0", 2, 0, 1, "view", "/")]
+    expected = {
+        (site, minute, len(active))
+        for site in (1, 2)
+        for minute in range(0, 900, 60)
+        if (active := {r[0][0] for r in rows if r[1] == site and minute - 300 <= r[2] < minute})
+    }
+    assert {tuple(r) for r in events.active_visitors(clean_rows(spark, rows * 2)).collect()} == expected
+
+
 def test_left_carts(spark):
     rows = [
         ("late:1:0", 1, 5, 1, "cart", "/"), ("late:1:0", 1, 5, 1, "cart", "/"), ("late:1:0", 1, 5, 2, "cart", "/"), ("late:1:0", 1, 4, 9, "purchase", "/"),

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sessionlens.functions.keys import visitor_of
+from sessionlens.operators import models
 from sessionlens.plans import analysis, reporting
 from sessionlens.plans.inputs import CleanLogs
 
@@ -35,6 +36,40 @@ def test_revenue_quantiles_rank_error(spark, data_root):
             assert site.filter(F.col("revenue") == v).count() > 0
 
 
+def _auc(pos, neg):
+    assert len(pos) >= 30 and len(neg) >= 30
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_ad_uplift_ranks_and_is_calibrated(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    facts = CleanLogs(spark, data_dir).facts.filter(F.col("start_s") >= 1710201600)
+    rows = analysis.ad_uplift(spark, data_dir).join(facts.select("ssid", "ad", "converted"), "ssid", "full_outer").collect()
+    chances = {-1: "p_none", 1: "p_1", 2: "p_2", 3: "p_3"}
+    for r in rows:
+        p = {ad: r[name] for ad, name in chances.items()}
+        assert all(0 <= x <= 1 for x in p.values())
+        assert r.best_ad == min(ad for ad in p if p[ad] == max(p.values())) and r.uplift == p[r.best_ad] - p[-1]
+    own = [(r[chances[r.ad]], r.converted) for r in rows if r.ad in chances]
+    assert _auc([p for p, c in own if c], [p for p, c in own if not c]) >= 0.6
+    for ad, name in chances.items():
+        shown = [r.converted for r in rows if r.ad == ad]
+        if len(shown) >= 1000:
+            assert abs(sum(shown) / len(shown) - sum(r[name] for r in rows) / len(rows)) <= 0.03
+
+
+def test_ad_uplift_finds_the_ad_that_suits_a_site(spark):
+    # Made-up sessions: ad 1 works on site 1, ad 2 on site 2; ad 3 was never shown.
+    rows = [
+        (f"{i}", i, ad, 1, site, "Chrome", *([None] * 4 if i % 7 == 0 else [1.0, 2.0, 3.0, float(i // 6 % 3)]), float(i // 6 % 10 < (8 if ad == site else 2)))
+        for i, (ad, site) in enumerate((ad, site) for _ in range(100) for ad in (-1, 1, 2) for site in (1, 2))
+    ]
+    columns = "ssid string, start_s long, ad int, gr int, site_id int, browser string, x1 double, x2 double, x3 double, x4 double, label double"
+    found = models.ad_uplift(spark.createDataFrame(rows, columns), 500).join(spark.createDataFrame(rows, columns), "ssid").collect()
+    assert len(found) == 100 and all(r.best_ad == r.site_id and r.uplift > 0.3 for r in found)
+
+
 def test_conversion_model_auc(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     scores = analysis.conversion_model(spark, data_dir)
@@ -44,9 +79,7 @@ def test_conversion_model_auc(spark, data_root):
     assert all(r.p is not None and 0.0 <= r.p <= 1.0 and r.converted is not None for r in joined)
     pos = [r.p for r in joined if r.converted]
     neg = [r.p for r in joined if not r.converted]
-    assert len(pos) >= 30 and len(neg) >= 30
-    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
-    assert wins / (len(pos) * len(neg)) >= 0.6
+    assert _auc(pos, neg) >= 0.6
 
 
 def test_flagship_plan_is_jvm_side_and_pruned(spark, small_dir):
