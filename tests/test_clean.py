@@ -1,11 +1,15 @@
 """Line-level cleaning rules, on lines made up for the tests."""
 
+import re
 import tempfile
 
 import pytest
 
 from landing_files import write_landing
+from sessionlens.operators import clean
 from sessionlens.plans.inputs import CleanLogs
+from sessionlens.schemas import LOG_TABLES
+from sessionlens.sources.landing import read_landing
 
 GOOD_SESSION = '{"st":1704067210,"browser":"Chrome","gr":1,"source":"web","ssid":"u1:1:1704067200"}'
 
@@ -126,3 +130,12 @@ def test_rows_plus_rejects_equal_lines(spark, small_dir):
     for log in ("sessions", "orders", "features"):
         lines = logs.landing(log).count()
         assert logs.clean(log).count() + logs.rejects(log).count() == lines
+
+
+@pytest.mark.parametrize("log", list(LOG_TABLES))
+def test_cleaning_compiles(spark, small_dir, capsys, log):
+    """The JVM runs generated methods of more than 8000 bytes uncompiled, many times slower."""
+    lines = read_landing(spark, small_dir, "sessions", spread=False)
+    clean.accepted(clean.parse_log(lines, log), log).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
