@@ -32,8 +32,9 @@ LOWEST_IMPORTANCE = 0.3
 ROLE_WEIGHT = 0.9
 #: Weight of a branch's text against its layout, per layout that occurs.
 TEXT_WEIGHT = 0.9
-#: A template branch is on at least this share of a site's pages.
-LEAST_SHARE = 0.001
+#: Template branches on at least this share of a site's pages are gathered into one tree
+#: for the site. There are too few of them to outgrow a row; rarer ones are looked up by page.
+COMMON_SHARE = 0.001
 
 #: Elements that hold other blocks: the nodes of the tree.
 CONTAINERS = frozenset(
@@ -169,8 +170,9 @@ def site_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def site_trees(pages: DataFrame) -> DataFrame:
-    """Per site, the nodes of its tree that are less important than ``LOWEST_IMPORTANCE``.
+def template_branches(pages: DataFrame) -> DataFrame:
+    """Per site, the nodes of its tree that are less important than ``LOWEST_IMPORTANCE``,
+    and whether they are ``common`` (see ``COMMON_SHARE``).
 
     On m pages, a value that occurs n_j times on page j, n times in all, has the
     entropy (log n - sum(n_j log n_j) / n) / log m. A node's text importance is one
@@ -191,8 +193,26 @@ def site_trees(pages: DataFrame) -> DataFrame:
     nodes = nodes.where("m > 1").select("site", "node", "m", ((1 - text_weight) * by_layout + text_weight * by_text).alias("importance"))
     sizes = pages.where("html is not null").groupBy(F.col("site").alias("of_site")).agg(F.count(F.lit(1)).alias("pages"))
     low = nodes.where(F.col("importance") < LOWEST_IMPORTANCE).join(sizes, F.col("site") == F.col("of_site"))
-    low = low.where(F.col("m") >= LEAST_SHARE * F.col("pages"))
-    return low.groupBy(F.col("site").alias("tree_site")).agg(F.collect_list(F.struct("node", "importance")).alias("tree"))
+    return low.select("site", "node", "importance", (F.col("m") >= COMMON_SHARE * F.col("pages")).alias("common"))
+
+
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each page that hold text."""
+    for batch in batches:
+        nodes = [sorted({node for node, _, _ in Page(html).blocks}) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("site"), batch.column("digest"), pa.array(nodes, pa.list_(pa.int64()))], ["site", "digest", "nodes"])
+
+
+def with_rare_branches(pages: DataFrame, rare: DataFrame) -> DataFrame:
+    """``pages`` with a column ``rare``: which of the ``rare`` template branches each page has.
+
+    Pages are told apart by site and a digest of their html, since equal ones have equal branches."""
+    pages = pages.withColumn("digest", F.sha2("html", 256))
+    read = pages.where("site is not null and html is not null").select("site", "digest", "html")
+    nodes = read.mapInArrow(_nodes, "site string, digest string, nodes array<long>").select("site", "digest", F.explode("nodes").alias("node"))
+    held = nodes.join(rare, ["site", "node"]).select("site", "digest", "node", "importance").distinct()
+    held = held.groupBy("site", "digest").agg(F.collect_list(F.struct("node", "importance")).alias("rare"))
+    return pages.join(held, ["site", "digest"], "left").drop("digest")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +234,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     what their elements say alone."""
     stage = Stage(pages.sparkSession, "site-trees")
     sited = pages.select("page_id", "url", "html", site_of(F.col("url")).alias("site"))
-    trees = stage.keep(site_trees(sited), "trees")
-    with_tree = sited.join(trees, F.col("site") == F.col("tree_site"), "left").select("page_id", "url", "html", "tree")
+    branches = stage.keep(template_branches(sited), "branches")
+    trees = branches.where("common").groupBy(F.col("site").alias("tree_site")).agg(F.collect_list(F.struct("node", "importance")).alias("tree"))
+    tree, rare = F.col("tree"), branches.where("not common")
+    if not rare.isEmpty():
+        sited = with_rare_branches(sited, rare)
+        none = F.array().cast("array<struct<node:long,importance:double>>")
+        tree = F.concat(F.coalesce("tree", none), F.coalesce("rare", none)).alias("tree")
+    with_tree = sited.join(trees, F.col("site") == F.col("tree_site"), "left").select("page_id", "url", "html", tree)
     types = dict(pages.dtypes)
     return with_tree.mapInArrow(_extract, f"page_id {types['page_id']}, url string, text string, n_chars long")

@@ -142,6 +142,16 @@ def test_unnamed_template_branches_go(spark):
     assert found[99] == "Home\nShop\nTitle zoe\nStory zoe of zoe\nCall 555 1"  # a single page has no template
 
 
+def test_rare_template_branches_go(spark):
+    """On a large site, a menu that only a few pages have is still part of a template."""
+    rows = [(i, f"http://big.example/{i}", f"<body><p>Story {chr(97 + i % 26) * (i // 26 + 1)}") for i in range(5000)]
+    menu = '<body><div id="menu-of-old-pages">Home</div><p>Tale {0}'
+    rows += [(5000 + i, f"http://big.example/old/{i}", menu.format(name)) for i, name in enumerate(["ann", "bob", "bob", "cem"])]
+    found = texts(spark, rows)
+    assert len(found) == 5004 and found[27] == "Story bb"
+    assert [found[5000 + i] for i in range(4)] == ["Tale ann", "Tale bob", "Tale bob", "Tale cem"]
+
+
 def test_copies_of_one_page_stay(spark):
     page = "<body><nav>Menu</nav><div>The same story</div>"
     assert set(texts(spark, [(i, "http://m.example/", page) for i in range(5)]).values()) == {"The same story"}
