@@ -129,15 +129,24 @@ def related_products(events: DataFrame, most: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= most).select("site_id", "product", "rank", "other", "shared", "score")
 
 
-def active_minutes(events: DataFrame, minutes: int = 5) -> DataFrame:
-    """(site_id, minute_s, visitor) for each whole minute that follows an event of the
-    visitor by at most ``minutes`` minutes. Rows repeat if a visitor has several events."""
-    begun = F.col("st_s") - F.col("st_s") % MINUTE
-    later = F.array(*(begun + MINUTE * i for i in range(1, minutes + 1)))
-    return events.select("site_id", F.explode(later).alias("minute_s"), visitor_of(F.col("ssid")).alias("visitor"))
+def visitor_minutes(events: DataFrame) -> DataFrame:
+    """(site_id, begun_s, visitor) for each whole minute with events of the visitor, once."""
+    begun = (F.col("st_s") - F.col("st_s") % MINUTE).alias("begun_s")
+    return events.select("site_id", begun, visitor_of(F.col("ssid")).alias("visitor")).distinct()
+
+
+def active_minutes(visited: DataFrame, minutes: int = 5) -> DataFrame:
+    """(site_id, minute_s, visitor) for each of the ``minutes`` minutes after one in ``visited``
+    (see ``visitor_minutes``). Rows repeat if a visitor came in several of them."""
+    later = F.array(*(F.col("begun_s") + MINUTE * i for i in range(1, minutes + 1)))
+    return visited.select("site_id", F.explode(later).alias("minute_s"), "visitor")
+
+
+def count_active(active: DataFrame) -> DataFrame:
+    """Distinct visitors per site and minute of ``active`` (see ``active_minutes``)."""
+    return active.distinct().groupBy("site_id", "minute_s").agg(F.count(F.lit(1)).alias("visitors"))
 
 
 def active_visitors(events: DataFrame, minutes: int = 5) -> DataFrame:
     """Per site and whole minute, the distinct visitors with an event in the ``minutes`` minutes before it."""
-    active = active_minutes(events, minutes).dropDuplicates(["site_id", "minute_s", "visitor"])
-    return active.groupBy("site_id", "minute_s").agg(F.count(F.lit(1)).alias("visitors"))
+    return count_active(active_minutes(visitor_minutes(events), minutes))

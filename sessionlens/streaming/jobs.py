@@ -13,6 +13,8 @@ Exactly-once output comes from three sinks:
     update mode: each micro-batch emits only the keys it changed and writes
     only their rows (``state_table``), so a batch costs what it touches, not
     the whole table;
+  * stored visits, from which each micro-batch counts the minutes it touches
+    again (active visitors), so no state is held between batches;
   * small complete-mode aggregates (per site and ad, per arrival hour)
     rewritten by ``foreachBatch``; both are idempotent when a batch replays.
 """
@@ -28,7 +30,7 @@ from sessionlens.functions.timefmt import hour_label
 from sessionlens.operators import clean, events, reports, sessions
 from sessionlens.schemas import FEATURES, LANDING_SCHEMA, LOG_NAMES, REASONS, REPORT_KEYS
 from sessionlens.sources import table_set
-from sessionlens.streaming.state_table import read_state, write_changes
+from sessionlens.streaming.state_table import BATCH, read_state, write_changes
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -184,18 +186,35 @@ def abandoned_carts_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def active_visitors_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:
-    """Keep the visitors active on each site before each minute.
+    """Keep the number of visitors active on each site before each minute.
 
-    State holds every (site, minute, visitor) once, without a lateness limit, so an event
-    that lands days later still corrects its minutes, and a repeated line changes nothing."""
+    Each batch stores who came in which minute below ``out_path``/visits, then counts again the
+    minutes that it touches, from all batches so far. There is no lateness limit, so an event
+    that lands days later still corrects its minutes, and a repeated line changes nothing.
+    Nothing is held in memory between batches, and a replayed batch writes the same folders."""
     rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "events"), "events")
-    counts = events.active_visitors(rows).select(F.struct("site_id", "minute_s").alias("cell"), "visitors")
-    _run([_upsert_each_batch(counts, out_path, "cell", checkpoint, "active_visitors")])
+    visits = os.path.join(out_path, "visits")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, folder = batch.sparkSession, os.path.join(visits, f"{BATCH}={batch_id}")
+        # In time order, so that later batches read only the parts near their own minutes.
+        events.visitor_minutes(batch).sortWithinPartitions("begun_s").write.mode("overwrite").parquet(folder)
+        new = session.read.parquet(folder)
+        first, last = new.agg(F.coalesce(F.min("begun_s"), F.lit(0)), F.coalesce(F.max("begun_s"), F.lit(0))).first()
+        touched = events.active_minutes(new).select("site_id", "minute_s").distinct()
+        near = F.col("begun_s").between(first - 5 * events.MINUTE, last + 5 * events.MINUTE)
+        seen = session.read.parquet(visits).where(near & (F.col(BATCH) <= batch_id))
+        active = events.active_minutes(seen).join(touched, ["site_id", "minute_s"], "left_semi")
+        counts = events.count_active(active).select(F.struct("site_id", "minute_s").alias("cell"), "visitors")
+        write_changes(counts, os.path.join(out_path, "counts"), "cell", batch_id)
+
+    query = rows.writeStream.option("checkpointLocation", checkpoint).queryName("active_visitors").foreachBatch(write)
+    _run([query.trigger(availableNow=True).start()])
 
 
 def active_visitors_table(spark: SparkSession, path: str) -> DataFrame:
     """Active visitors per site and minute, as of the last line that landed."""
-    return read_state(spark, path, "cell").select("cell.*", "visitors")
+    return read_state(spark, os.path.join(path, "counts"), "cell").select("cell.*", "visitors")
 
 
 def ingest_monitor_stream(spark: SparkSession, feeds: dict[str, str], out_path: str, checkpoint: str) -> None:

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators import as_of, channels, events, reports
 from sessionlens.operators.sessions import session_facts_detail
+from sessionlens.schemas import LANDING_SCHEMA
+from sessionlens.streaming import jobs as streams
 
 KEYS = "ssid string, site_id int, st_s long, start_s long, start_hour string, st_hour string"
 
@@ -96,6 +99,20 @@ def test_active_visitors(spark):
     assert {tuple(r) for r in events.active_visitors(clean_rows(spark, rows * 2)).collect()} == expected
 
 
+def test_active_visitors_stream_corrects_earlier_minutes(spark, tmp_path):
+    """Lines made up for the test land in three runs, the last one with late and repeated events."""
+    feed, out, progress = (str(tmp_path / name) for name in ("feed", "out", "progress"))
+    landed = []
+    for run in ([("a", 1000), ("b", 1010), ("a", 1100)], [("c", 9000)], [("c", 1020), ("a", 1000), ("d", 700)]):
+        landed += run
+        lines = [(i, "f", datetime(2024, 1, 1), f'{{"st":{st},"event":"view","page":"/","seq":1,"ssid":"{v}:1:0"}}') for i, (v, st) in enumerate(run)]
+        spark.createDataFrame(lines, LANDING_SCHEMA).write.mode("append").parquet(feed)
+        streams.active_visitors_stream(spark, feed, out, progress)
+        expected = events.active_visitors(clean_rows(spark, [(f"{v}:1:0", 1, st, 1, "view", "/") for v, st in landed]))
+        assert sorted(streams.active_visitors_table(spark, out).collect()) == sorted(expected.collect())
+    assert not (tmp_path / "progress" / "state").exists()  # memory doesn't grow with the visitors
+
+
 def test_left_carts(spark):
     rows = [
         ("late:1:0", 1, 5, 1, "cart", "/"), ("late:1:0", 1, 5, 1, "cart", "/"), ("late:1:0", 1, 5, 2, "cart", "/"), ("late:1:0", 1, 4, 9, "purchase", "/"),
