@@ -4,8 +4,10 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from landing_files import write_landing
+from sessionlens.functions.jsonfields import plain_values
 from sessionlens.operators import clean
 from sessionlens.plans.inputs import CleanLogs
 from sessionlens.schemas import LOG_TABLES
@@ -139,3 +141,38 @@ def test_cleaning_compiles(spark, small_dir, capsys, log):
     clean.accepted(clean.parse_log(lines, log), log).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_plain_lines_are_read_at_once_and_like_the_others(spark):
+    """A space before an object takes a line off the short way, and must change nothing."""
+    text = '"ssid":"0a:1:1709683207"'
+    numbers = ["1", "-7", "0", "-0", "-0.0", "-0.5", "4e-05", "6.477764", "01", "1.", "123456789012345678901", '"1"', "null", "NaN"]
+    lines = [f'{{"st":1709683300,"revenue":{n},{text}}}' for n in numbers]
+    lines += [
+        f'{{{text}, "revenue": 2.5, "st": 5}}',
+        f'{{"st":1,"st":2,{text}}}',
+        f'{{"st":1,"revenue":1,"revenue":2,{text}}}',
+        f'{{"st":1,"revenue":1,{text},}}',
+        f',"st":1,"revenue":1,{text}}}',
+        f'{{"st":1,"revenue":1,{text}}} 1',
+        '{"st":1,"revenue":1,"ssid":"a\tb:1:2"}',
+        '{"st":1,"revenue":1,"ssid":"é:1:2"}',
+        '{"st":1,"revenue":1,"ssid":"a:1:99999999999999"}',
+        '{"st":1.0,"revenue":1,"ssid":"a:1:2"}',
+    ]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id long, line string")
+    got = clean.parse_log(rows, "orders").drop("line").orderBy("line_id").collect()
+    spaced = rows.withColumn("line", F.concat(F.lit(" "), "line"))
+    assert [str(r) for r in got] == [str(r) for r in clean.parse_log(spaced, "orders").drop("line").orderBy("line_id").collect()]
+
+    quick = plain_values("line", clean.LOG_FIELDS["orders"])[0].isNotNull()
+    assert {lines[0], lines[5], lines[7], lines[14]} <= {r.line for r in rows.where(quick).collect()}
+
+    # An optional field may lack; then none of the others may come twice.
+    rest = f'"feature4":1,"feature3":1,"feature2":1,"feature1":1.5,{text}}}'
+    lines = [f'{{"st":1,{rest}', f'{{"st":1,"ad":"2",{rest}', f'{{"st":1,"ad":2,{rest}', f'{{"st":1,"st":1,{rest}', f'{{"st":1,"ad":"x",{rest}']
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id long, line string")
+    got = [(r.reason, r.ad if r.reason is None else None) for r in clean.parse_log(rows, "features").orderBy("line_id").collect()]
+    spaced = rows.withColumn("line", F.concat(F.lit(" "), "line"))
+    assert got == [(r.reason, r.ad if r.reason is None else None) for r in clean.parse_log(spaced, "features").orderBy("line_id").collect()]
+    assert got[:3] == [(None, -2), (None, 2), (None, 2)] and got[3][0] and got[4][0] == "bad_value"
