@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import as_of, channels, events, visits
 from sessionlens.operators.sessions import dedupe_sessions
 from sessionlens.plans.inputs import CleanLogs
+from sessionlens.schemas import LOG_TABLES
+from sessionlens.sources import storage
+
+
+def _clean_once(spark: SparkSession, data_dir: str, *unused: str) -> dict[str, DataFrame]:
+    """The clean rows of the four logs without the ``unused`` columns, written once: reading
+    them again costs far less than parsing their lines again."""
+    logs, root = CleanLogs(spark, data_dir), storage.work_dir(spark, "sessionlens", "runs", f"clean-{uuid.uuid4().hex}")
+    for log in LOG_TABLES:
+        storage.write_table(logs.clean(log).drop("line_id", *unused), os.path.join(root, log))
+    return {log: storage.read_table(spark, os.path.join(root, log)) for log in LOG_TABLES}
 
 
 def step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +69,7 @@ def restore_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything known about each session, as nested documents in time order."""
-    logs = CleanLogs(spark, data_dir)
-    return visits.session_histories({log: logs.clean(log) for log in ("sessions", "orders", "features", "events")})
+    return visits.session_histories(_clean_once(spark, data_dir, "st_hour", "start_hour"))
 
 
 def report_by_published_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import random
 
+from landing_files import write_landing
 from sessionlens.operators import reports, visits
+from sessionlens.plans import journeys
 
 KEY = "ssid string, site_id int, st_s bigint, start_s bigint, start_hour string"
 FIELDS = {
@@ -82,3 +84,14 @@ def test_drift_needs_a_first_day_that_varies(spark):
     assert got["1970-01-02", "feature1"] == (None, False, None)
     assert got["1970-01-02", "feature2"] == (7.0, True, None)
     assert got["1970-01-01", "feature2"] == (0.0, False, 1.0)
+
+
+def test_queries_over_all_logs_parse_each_line_once(spark, tmp_path):
+    """Made-up lines; the results come from clean rows on disk, not from the lines again."""
+    key = '"st":7,"ssid":"a:1:5"'
+    order, page = f'{{{key},"revenue":2.5}}', f'{{{key},"event":"view","page":"/","seq":1}}'
+    lines = {"sessions": ["{"], "orders": [order], "features": ["{"], "events": [page]}
+    folder = write_landing(spark, str(tmp_path), lines)
+    histories = journeys.session_histories(spark, folder)
+    assert [(r.ssid, r.doc, [e.log for e in r.entries]) for r in histories.collect()] == [("a:1:5", 0, ["events", "orders"])]
+    assert not [f for f in histories.inputFiles() if "_log.parquet" in f]
