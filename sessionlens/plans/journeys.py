@@ -63,8 +63,8 @@ def session_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose own line never arrived, from what the other logs know."""
-    logs = CleanLogs(spark, data_dir)
-    return visits.restore_missing_sessions(dedupe_sessions(logs.sessions), logs.orders, logs.features, logs.clean("events"))
+    logs = _clean_once(spark, data_dir)
+    return visits.restore_missing_sessions(dedupe_sessions(logs["sessions"]), logs["orders"], logs["features"], logs["events"])
 
 
 def session_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,7 @@ def test_queries_over_all_logs_parse_each_line_once(spark, tmp_path):
     order, page = f'{{{key},"revenue":2.5}}', f'{{{key},"event":"view","page":"/","seq":1}}'
     lines = {"sessions": ["{"], "orders": [order], "features": ["{"], "events": [page]}
     folder = write_landing(spark, str(tmp_path), lines)
-    histories = journeys.session_histories(spark, folder)
+    histories, lost = journeys.session_histories(spark, folder), journeys.restore_missing_sessions(spark, folder)
     assert [(r.ssid, r.doc, [e.log for e in r.entries]) for r in histories.collect()] == [("a:1:5", 0, ["events", "orders"])]
-    assert not [f for f in histories.inputFiles() if "_log.parquet" in f]
+    assert [(r.ssid, r.transactions, r.revenue) for r in lost.collect()] == [("a:1:5", 1, 2.5)]
+    assert not [f for df in (histories, lost) for f in df.inputFiles() if "_log.parquet" in f]
