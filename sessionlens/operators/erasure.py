@@ -34,15 +34,28 @@ class NameSearch:
         self.letters = "".join(rf"\x{{{ord(r.c):x}}}" for r in letters if r.c)
 
     def _pieces(self, text: Column) -> Column:
-        stretches = F.regexp_extract_all(text, F.lit(f"[{self.letters}]{{{self.lengths[0]},}}"), F.lit(0))
+        stretches = F.regexp_extract_all(text, F.lit(f"[{self.letters}]{{{self.lengths[0]},}}+"), F.lit(0))
         return F.concat(*(_pieces_of_length(stretches, n) for n in self.lengths))
 
+    def _all_pieces(self, texts: list[str]) -> Column:
+        """The distinct pieces of several columns; texts shorter than every name have none."""
+        long = (F.when(F.length(t) >= self.lengths[0], F.col(t)) for t in texts)
+        return F.array_distinct(F.flatten(F.array(*(self._pieces(F.coalesce(t, F.lit(""))) for t in long))))
+
     def holding(self, rows: DataFrame, texts: list[str], keep: list[str]) -> DataFrame:
         """The distinct ``keep`` columns of the rows where any of the columns ``texts`` holds a name.
 
         Upper and lower case differ. Null texts hold nothing."""
         if not self.lengths:
             return rows.select(*keep).limit(0)
-        pieces = F.array_distinct(F.flatten(F.array(*(self._pieces(F.coalesce(F.col(t), F.lit(""))) for t in texts))))
-        found = rows.select(*keep, F.explode(pieces).alias("piece")).join(self.names, "piece", "left_semi")
+        found = rows.select(*keep, F.explode(self._all_pieces(texts)).alias("piece")).join(self.names, "piece", "left_semi")
         return found.select(*keep).distinct()
+
+    def occurs_in(self, rows: DataFrame, texts: list[str]) -> bool:
+        """Whether any of the columns ``texts`` holds a name in any row.
+
+        Each distinct piece is looked up once, however many rows share it."""
+        if not self.lengths:
+            return False
+        pieces = rows.select(F.explode(self._all_pieces(texts)).alias("piece")).distinct()
+        return pieces.join(self.names, "piece", "left_semi").count() > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sessionlens.operators import clean
 from sessionlens.operators.erasure import NameSearch
 from sessionlens.plans.jobs import fill_clean_tables
-from sessionlens.schemas import CLEAN_COLUMNS, LOG_TABLES
+from sessionlens.schemas import CLEAN_COLUMNS, LOG_TABLES, UNKNOWN_BROWSER
 from sessionlens.sources import storage, table_set
 from sessionlens.sources.landing import read_landing, table_path
 
@@ -18,6 +18,24 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind == "string"]
 
 
+def _can_be_added(search: NameSearch) -> bool:
+    """Whether a name can be part of a text that cleaning adds: an hour label or the default browser."""
+    label = F.lit("0000-00-00 00:00").contains(F.translate("piece", "123456789", "0" * 9))
+    return not search.names.where(label | F.lit(UNKNOWN_BROWSER).contains(F.col("piece"))).isEmpty()
+
+
+def _lines_holding(search: NameSearch, lines: DataFrame, log: str, parse_all: bool) -> DataFrame:
+    """The ids of the lines whose text, or a text column of whose clean row, holds a name.
+
+    Without escapes a clean row's texts stand in the line as they are, so only lines with
+    escapes are parsed, unless ``parse_all``: for names that can be part of added texts."""
+    others = lines if parse_all else lines.where(F.contains("line", F.lit("\\")))
+    parsed = clean.parse_log(others.select("line_id", "line"), log)
+    texts = [c for c in _text_columns(parsed) if c in CLEAN_COLUMNS[log]]
+    found = search.holding(lines, ["line"], ["line_id"]).union(search.holding(parsed, texts, ["line_id"]))
+    return found.distinct()
+
+
 def erase_visitors(spark: SparkSession, data_dir: str, visitors: DataFrame, out_dir: str) -> DataFrame:
     """Write the four logs of ``data_dir``, and the clean tables and rejects made from them,
     without any trace of ``visitors`` (one text column).
@@ -32,27 +50,25 @@ def erase_visitors(spark: SparkSession, data_dir: str, visitors: DataFrame, out_
     Returns per log its lines before, those erased (of them rejects), and those kept."""
     search = NameSearch(visitors)
     new = table_set.NewVersion(spark, out_dir)
-    counts = []
+    counts, parse_all = [], _can_be_added(search)
     for log, table in LOG_TABLES.items():
         lines = read_landing(spark, data_dir, log)
-        parsed = clean.parse_log(lines, log)
-        texts = ["line", *(c for c in _text_columns(parsed) if c in CLEAN_COLUMNS[log])]
-        rejected = F.col("reason").isNotNull().alias("rejected")
-        rows = parsed.select("line_id", rejected, *texts)
-        found = search.holding(rows, texts, ["line_id", "rejected"]).persist(StorageLevel.DISK_ONLY)
+        found = _lines_holding(search, lines, log, parse_all).persist(StorageLevel.DISK_ONLY)
         try:
-            erased = found.agg(F.count(F.lit(1)).alias("n"), F.count_if("rejected").alias("rejects")).first()
+            erased = found.count()
+            gone = clean.parse_log(lines.select("line_id", "line").join(found, "line_id", "left_semi"), log)
+            rejects = gone.agg(F.count_if(F.col("reason").isNotNull())).first()[0]  # a filter would be moved before the join
             storage.write_table(lines.join(found, "line_id", "left_anti").select(*lines.columns), table_path(new.folder, table))
         finally:
             found.unpersist()
         before, kept = lines.count(), read_landing(spark, new.folder, log, spread=False).count()
-        if erased.n + kept != before:
-            raise RuntimeError(f"{log}: {before} lines, but {erased.n} erased and {kept} kept; previous tables kept")
-        counts.append((log, before, erased.n, erased.rejects, kept))
+        if erased + kept != before:
+            raise RuntimeError(f"{log}: {before} lines, but {erased} erased and {kept} kept; previous tables kept")
+        counts.append((log, before, erased, rejects, kept))
     fill_clean_tables(spark, {log: read_landing(spark, new.folder, log) for log in LOG_TABLES}, new)
     for table in [*LOG_TABLES, "rejects", *(f"{t}.parquet" for t in LOG_TABLES.values())]:
         written = storage.read_table(spark, new.path(table))
-        if search.holding(written, _text_columns(written), ["line_id"]).count():
+        if search.occurs_in(written, _text_columns(written)):
             raise RuntimeError(f"{table} still holds a visitor to erase; previous tables kept")
     new.commit()
     return spark.createDataFrame(counts, "log string, lines long, erased long, erased_rejects long, kept long")

@@ -48,6 +48,31 @@ def test_erased_everywhere_and_only_once(spark, logs):
     assert again == [(log, n, 0, 0, n) for log, _, _, _, n in counts]
 
 
+def test_long_names_are_searched_without_parsing_every_line(spark, monkeypatch):
+    # Made-up keys; the last one is written with an escape.
+    name, other = "0123456789abcde7", "0123456789abcde8"
+    events = [_event(f"{v}:1:1704067200") for v in (name, other, other, other)] + [_event(f"{name}:1:1704067200").replace("abc", "\\u0061bc")]
+    logs = write_landing(spark, tempfile.mkdtemp(prefix="sessionlens-erase-"), {"sessions": [], "orders": [], "features": [], "events": events})
+    parsed, parse = [], erasure.clean.parse_log
+
+    def counted(lines, log, *args):
+        parsed.append(lines.count())
+        return parse(lines, log, *args)
+
+    monkeypatch.setattr(erasure.clean, "parse_log", counted)
+    listed = spark.createDataFrame([(name,)], "visitor string")
+    counts = erasure.erase_visitors(spark, logs, listed, tempfile.mkdtemp(prefix="sessionlens-erased-")).collect()
+    assert tuple(counts[3]) == ("events", 5, 2, 0, 3)
+    # The line with an escape, the two erased ones, and the kept ones for the clean table.
+    assert sum(parsed) == 1 + 2 + 3
+
+
+def test_names_in_texts_that_cleaning_adds(spark, logs):
+    listed = spark.createDataFrame([("-01-01 00",)], "visitor string")
+    counts = erasure.erase_visitors(spark, logs, listed, tempfile.mkdtemp(prefix="sessionlens-erased-")).collect()
+    assert [r.erased for r in counts] == [4, 0, 0, 3]
+
+
 def test_nobody_to_erase(spark, logs):
     nobody = spark.createDataFrame([], "visitor string")
     counts = erasure.erase_visitors(spark, logs, nobody, tempfile.mkdtemp(prefix="sessionlens-erased-")).collect()
