@@ -9,10 +9,11 @@ has landed so far, in micro-batches, and stops.
 Exactly-once output comes from three sinks:
   * the Parquet file sink, whose commit log makes appended rows visible
     exactly once (clean rows, rejects, late orders);
-  * per-key state (kept session rows, per-session ad and order totals) in
-    update mode: each micro-batch emits only the keys it changed and writes
-    only their rows (``state_table``), so a batch costs what it touches, not
-    the whole table;
+  * keyed tables (``state_table``), to which each micro-batch adds one row for
+    every key in its own lines; readers merge a key's rows (kept session rows,
+    per-session ad and order totals), so no state is held between batches;
+  * per-key state in update mode (carts): each micro-batch emits only the keys
+    it changed and writes only their rows to such a table;
   * stored visits, from which each micro-batch counts the minutes it touches
     again (active visitors), so no state is held between batches;
   * small complete-mode aggregates (per site and ad, per arrival hour)
@@ -30,7 +31,7 @@ from sessionlens.functions.timefmt import hour_label
 from sessionlens.operators import clean, events, reports, sessions
 from sessionlens.schemas import FEATURES, LANDING_SCHEMA, LOG_NAMES, REASONS, REPORT_KEYS
 from sessionlens.sources import table_set
-from sessionlens.streaming.state_table import BATCH, read_state, write_changes
+from sessionlens.streaming.state_table import BATCH, Merge, read_state, write_changes
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -96,6 +97,17 @@ def _upsert_each_batch(df: DataFrame, path: str, key: str, checkpoint: str, name
     )
 
 
+def _add_each_batch(rows: DataFrame, reduce: Merge, merge: Merge, path: str, key: str, checkpoint: str, name: str):
+    """Keep what ``reduce`` makes of all rows as a keyed table: each batch adds what it makes
+    of the batch's rows, and ``merge`` puts a key's rows together."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(reduce(batch), path, key, batch_id, merge=merge)
+
+    query = rows.writeStream.option("checkpointLocation", checkpoint).queryName(name).foreachBatch(write)
+    return query.trigger(availableNow=True).start()
+
+
 # ------------------------------------------------------------------ cleaning
 
 
@@ -162,15 +174,16 @@ def feature_stats_stream(spark: SparkSession, feed: str, out_path: str, checkpoi
 
 
 def dedupe_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:
-    """The de-duplicated sessions table, upserted by ssid: the kept row per
+    """The de-duplicated sessions table, kept by ssid: the kept row per
     key is the least (st_s, gr, browser, source) seen so far."""
     rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "sessions"), "sessions")
-    _run([_upsert_each_batch(sessions.dedupe_sessions(rows), out_path, "ssid", checkpoint, "dedupe")])
+    first = sessions.dedupe_sessions  # of kept rows, too, it keeps the first
+    _run([_add_each_batch(rows, first, first, out_path, "ssid", checkpoint, "dedupe")])
 
 
 def dedupe_table(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted de-duplicated sessions table."""
-    return read_state(spark, path, "ssid")
+    """The current de-duplicated sessions table."""
+    return read_state(spark, path, "ssid", sessions.dedupe_sessions)
 
 
 def cart_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:
@@ -281,30 +294,32 @@ def late_orders_table(spark: SparkSession, path: str, final_sessions: DataFrame)
 
 # ---------------------------------------------------------------- report
 
+# Per log: what the report needs of each session, from its lines and from parts of it.
+REPORT_STATES = {
+    "sessions": (sessions.dedupe_sessions, sessions.dedupe_sessions),
+    "features": (sessions.first_ads, sessions.merge_first_ads),
+    "orders": (sessions.orders_per_session, sessions.merge_orders),
+}
+
 
 def report_state_stream(spark: SparkSession, feeds: dict[str, str], state_dir: str, checkpoint_dir: str) -> None:
     """Keep the hourly report current from three streams.
 
-    No lateness cut-off applies: each stream folds its rows into one row per
-    ssid (kept session row; first ad and feature count; order count and
-    exact revenue), so an order landing days late still updates its
-    session. After each run the report is made anew from these states, not from
+    No lateness cut-off applies: each batch stores one row per ssid in its lines
+    (kept session row; first ad and feature count; order count and exact
+    revenue), and a session's rows are merged, so an order landing days late
+    still updates its session. After each run the report is made anew from these states, not from
     the lines, and replaces the stored one in one step."""
     rows = {
         log: clean.accepted(clean.parse_log(read_feed(spark, feeds[log]), log), log)
         for log in LOG_NAMES
     }
-    states = {
-        "sessions": sessions.dedupe_sessions(rows["sessions"]),
-        "features": sessions.ads_per_session(rows["features"]),
-        "orders": sessions.orders_per_session(rows["orders"]),
-    }
     _run(
         [
-            _upsert_each_batch(
-                df, os.path.join(state_dir, name), "ssid", os.path.join(checkpoint_dir, name), f"report_{name}"
+            _add_each_batch(
+                rows[log], *steps, os.path.join(state_dir, log), "ssid", os.path.join(checkpoint_dir, log), f"report_{log}"
             )
-            for name, df in states.items()
+            for log, steps in REPORT_STATES.items()
         ]
     )
     new = table_set.NewVersion(spark, os.path.join(state_dir, "report"))
@@ -320,11 +335,13 @@ def report_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _report_of(spark: SparkSession, state_dir: str) -> DataFrame:
     """The hourly conversion report from the per-session states."""
-    kept, ads, totals = (read_state(spark, os.path.join(state_dir, log), "ssid") for log in ("sessions", "features", "orders"))
+    kept, ads, totals = (
+        read_state(spark, os.path.join(state_dir, log), "ssid", merge) for log, (_, merge) in REPORT_STATES.items()
+    )
     revenue = F.coalesce("revenue_cents", F.lit(0).cast("decimal(38,2)"))
     facts = kept.join(ads, "ssid", "left").join(totals, "ssid", "left").select(
         *REPORT_KEYS[:3],
-        F.coalesce("ad", F.lit(-3)).alias("ad"),
+        F.coalesce("first.ad", F.lit(-3)).alias("ad"),
         "browser",
         F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
         revenue.alias("revenue_cents"),

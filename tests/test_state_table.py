@@ -4,8 +4,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from sessionlens.streaming import state_table
+from sessionlens.plans.reporting import hourly_conversion_report
+from sessionlens.schemas import LOG_NAMES
+from sessionlens.sources.landing import read_landing
+from sessionlens.streaming import jobs, state_table
 from sessionlens.streaming.state_table import read_state, write_changes
 
 
@@ -44,3 +48,30 @@ def test_stopped_snapshot_changes_nothing(spark, monkeypatch):
     assert _table(spark, path) == {"a": 3, "b": 2}
     write_changes(_changes(spark, {"a": 3}), path, "k", 1, compact_every=2)
     assert _table(spark, path) == {"a": 3, "b": 2}
+
+
+def test_rows_of_all_batches_are_merged_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sessionlens-state-"), "t")
+
+    def summed(rows):
+        return rows.groupBy("k").agg(F.sum("v").cast("int").alias("v"))
+
+    expected = {}
+    for batch in range(7):
+        rows = {f"k{i}": batch * 100 + i for i in range(batch, 20, 3)}
+        for _ in range(2 if batch in (2, 5) else 1):  # a restart replays a batch
+            write_changes(_changes(spark, rows), path, "k", batch, compact_every=3, merge=summed)
+        expected = {k: expected.get(k, 0) + rows.get(k, 0) for k in expected | rows}
+        assert {r.k: r.v for r in read_state(spark, path, "k", summed).collect()} == expected
+
+
+def test_streamed_report_needs_no_state_between_batches(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="sessionlens-report-")
+    feeds = {log: os.path.join(root, "feed", log) for log in LOG_NAMES}
+    for part in range(2):  # the lines of a session land in different batches
+        for log, feed in feeds.items():
+            read_landing(spark, small_dir, log).where(f"line_id % 2 = {part}").write.mode("append").parquet(feed)
+        jobs.report_state_stream(spark, feeds, os.path.join(root, "report"), os.path.join(root, "checkpoint"))
+    streamed = jobs.report_table(spark, os.path.join(root, "report")).collect()
+    assert streamed and streamed == hourly_conversion_report(spark, small_dir).collect()
+    assert not any(os.path.exists(os.path.join(root, "checkpoint", log, "state")) for log in LOG_NAMES)
