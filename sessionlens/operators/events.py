@@ -78,24 +78,47 @@ def page_flow(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_state(events: DataFrame) -> DataFrame:
-    """Per ssid with a cart event: its carts, last times, and whether the cart was ``left``.
-
-    A cart is left while no purchase event comes at or after the last cart event in
-    the order (st_s, seq). Every column is an aggregate that later events can change,
-    so a stream keeps it as state, and a late purchase takes a visit back."""
+def cart_times(events: DataFrame) -> DataFrame:
+    """Per ssid: when it had cart events, each (st_s, seq) once, its last purchase and last event."""
     at = F.struct("st_s", "seq")
     cart, purchase = (F.when(F.col("event") == name, at) for name in ("cart", "purchase"))
-    states = events.groupBy("ssid").agg(
+    return events.groupBy("ssid").agg(
         F.max("site_id").alias("site_id"),
-        F.size(F.collect_set(cart)).cast("bigint").alias("carts"),
-        F.max(cart).alias("last_cart"),
+        F.collect_set(cart).alias("carts"),
         F.max(purchase).alias("last_purchase"),
         F.max("st_s").alias("last_event_s"),
     )
-    left = F.col("last_purchase").isNull() | (F.col("last_purchase") < F.col("last_cart"))
-    return states.where("carts > 0").select(
-        "ssid", "site_id", "carts", F.col("last_cart.st_s").alias("last_cart_s"), "last_event_s", left.alias("left")
+
+
+def merge_cart_times(parts: DataFrame) -> DataFrame:
+    """``cart_times`` of all events, from those of parts of them."""
+    return parts.groupBy("ssid").agg(
+        F.max("site_id").alias("site_id"),
+        F.array_distinct(F.flatten(F.collect_list("carts"))).alias("carts"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.max("last_event_s").alias("last_event_s"),
+    )
+
+
+def cart_state(events: DataFrame) -> DataFrame:
+    """Per ssid with a cart event: its carts, last times, and whether the cart was ``left``."""
+    return cart_state_at(cart_times(events))
+
+
+def cart_state_at(times: DataFrame) -> DataFrame:
+    """``cart_state`` from the ``cart_times`` of the events.
+
+    A cart is left while no purchase event comes at or after the last cart event in
+    the order (st_s, seq), so a late purchase takes a visit back."""
+    last_cart = F.array_max("carts")
+    left = F.col("last_purchase").isNull() | (F.col("last_purchase") < last_cart)
+    return times.where(F.size("carts") > 0).select(
+        "ssid",
+        "site_id",
+        F.size("carts").cast("bigint").alias("carts"),
+        last_cart["st_s"].alias("last_cart_s"),
+        "last_event_s",
+        left.alias("left"),
     )
 
 

@@ -11,9 +11,7 @@ Exactly-once output comes from three sinks:
     exactly once (clean rows, rejects, late orders);
   * keyed tables (``state_table``), to which each micro-batch adds one row for
     every key in its own lines; readers merge a key's rows (kept session rows,
-    per-session ad and order totals), so no state is held between batches;
-  * per-key state in update mode (carts): each micro-batch emits only the keys
-    it changed and writes only their rows to such a table;
+    per-session ad and order totals, carts), so no state is held between batches;
   * stored visits, from which each micro-batch counts the minutes it touches
     again (active visitors), so no state is held between batches;
   * small complete-mode aggregates (per site and ad, per arrival hour)
@@ -81,22 +79,6 @@ def _overwrite_each_batch(df: DataFrame, path: str, checkpoint: str, name: str):
     )
 
 
-def _upsert_each_batch(df: DataFrame, path: str, key: str, checkpoint: str, name: str):
-    """Keep an update-mode per-key aggregate as a keyed table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, path, key, batch_id)
-
-    return (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def _add_each_batch(rows: DataFrame, reduce: Merge, merge: Merge, path: str, key: str, checkpoint: str, name: str):
     """Keep what ``reduce`` makes of all rows as a keyed table: each batch adds what it makes
     of the batch's rows, and ``merge`` puts a key's rows together."""
@@ -187,15 +169,16 @@ def dedupe_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cart_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:
-    """Keep, per visit with a cart, whether the cart is left behind. A purchase that
-    lands late changes the visit's row and so takes it off the list."""
+    """Keep, per visit, what tells whether it left a cart behind. A purchase that
+    lands late is merged with the visit's carts and so takes it off the list."""
     rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "events"), "events")
-    _run([_upsert_each_batch(events.cart_state(rows), out_path, "ssid", checkpoint, "carts")])
+    _run([_add_each_batch(rows, events.cart_times, events.merge_cart_times, out_path, "ssid", checkpoint, "carts")])
 
 
 def abandoned_carts_table(spark: SparkSession, path: str) -> DataFrame:
     """The visits that left a filled cart, as of the last line that landed."""
-    return events.abandoned_carts(read_state(spark, path, "ssid"))
+    times = read_state(spark, path, "ssid", events.merge_cart_times)
+    return events.abandoned_carts(events.cart_state_at(times))
 
 
 def active_visitors_stream(spark: SparkSession, feed: str, out_path: str, checkpoint: str) -> None:

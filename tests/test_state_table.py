@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from landing_files import write_landing
 from sessionlens.plans.reporting import hourly_conversion_report
 from sessionlens.schemas import LOG_NAMES
 from sessionlens.sources.landing import read_landing
@@ -75,3 +76,20 @@ def test_streamed_report_needs_no_state_between_batches(spark, small_dir):
     streamed = jobs.report_table(spark, os.path.join(root, "report")).collect()
     assert streamed and streamed == hourly_conversion_report(spark, small_dir).collect()
     assert not any(os.path.exists(os.path.join(root, "checkpoint", log, "state")) for log in LOG_NAMES)
+
+
+def test_carts_of_a_visit_are_merged_over_batches(spark):
+    # Made-up events: one visit buys in a later batch, the other repeats a cart event and adds one.
+    def lines(rows):
+        event = '{"st":%d,"event":"%s","page":"/","seq":%d,"ssid":"%s:1:0"}'
+        return [event % (st, kind, seq, visit) for visit, st, kind, seq in rows]
+
+    root = tempfile.mkdtemp(prefix="sessionlens-carts-")
+    batches = [[("a", 1, "cart", 1), ("b", 1, "cart", 1)], [("a", 2, "purchase", 2), ("b", 1, "cart", 1), ("b", 3, "cart", 2)]]
+    for i, rows in enumerate(batches):
+        folder = write_landing(spark, os.path.join(root, f"part{i}"), {"events": lines(rows)})
+        read_landing(spark, folder, "events").write.mode("append").parquet(os.path.join(root, "feed"))
+        jobs.cart_stream(spark, os.path.join(root, "feed"), os.path.join(root, "carts"), os.path.join(root, "checkpoint"))
+    left = jobs.abandoned_carts_table(spark, os.path.join(root, "carts")).collect()
+    assert [tuple(r) for r in left] == [("b:1:0", 1, 2, 3, 3)]
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
