@@ -14,8 +14,8 @@ Exactly-once output comes from three sinks:
     per-session ad and order totals, carts), so no state is held between batches;
   * stored visits, from which each micro-batch counts the minutes it touches
     again (active visitors), so no state is held between batches;
-  * small complete-mode aggregates (per site and ad, per arrival hour)
-    rewritten by ``foreachBatch``; both are idempotent when a batch replays.
+  * small complete-mode aggregates (per site and ad) rewritten by
+    ``foreachBatch``; both are idempotent when a batch replays.
 """
 
 from __future__ import annotations
@@ -220,26 +220,35 @@ def ingest_monitor_stream(spark: SparkSession, feeds: dict[str, str], out_path:
         parsed = clean.parse_log(read_feed(spark, feeds[log]), log)
         parts.append(
             parsed.select(
-                F.lit(log).alias("log"),
-                F.window("received_at", "1 hour").start.alias("hour_start"),
+                F.struct(F.lit(log).alias("log"), F.window("received_at", "1 hour").start.alias("hour_start")).alias("cell"),
                 F.col("reason").isNull().alias("ok"),
             )
         )
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    counts = union.groupBy("log", "hour_start").agg(
+    _run([_add_each_batch(union, _line_counts, _merge_line_counts, out_path, "cell", checkpoint, "ingest_monitor")])
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Per log and arrival hour (``cell``): lines received, accepted and rejected."""
+    return lines.groupBy("cell").agg(
         F.count("*").alias("lines"),
         F.count_if("ok").alias("accepted"),
         F.count_if(~F.col("ok")).alias("rejected"),
     )
-    _run([_overwrite_each_batch(counts, out_path, checkpoint, "ingest_monitor")])
+
+
+def _merge_line_counts(parts: DataFrame) -> DataFrame:
+    """``_line_counts`` of all lines, from those of parts of them."""
+    return parts.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("lines", "accepted", "rejected")))
 
 
 def ingest_monitor_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        "log",
-        hour_label(F.unix_seconds("hour_start")).alias("arrival_hour"),
+    """Lines received, accepted and rejected per log and arrival hour, as of the last line that landed."""
+    return read_state(spark, path, "cell", _merge_line_counts).select(
+        "cell.log",
+        hour_label(F.unix_seconds("cell.hour_start")).alias("arrival_hour"),
         "lines",
         "accepted",
         "rejected",

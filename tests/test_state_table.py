@@ -93,3 +93,19 @@ def test_carts_of_a_visit_are_merged_over_batches(spark):
     left = jobs.abandoned_carts_table(spark, os.path.join(root, "carts")).collect()
     assert [tuple(r) for r in left] == [("b:1:0", 1, 2, 3, 3)]
     assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
+
+
+def test_ingest_counts_add_up_over_batches_without_state(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="sessionlens-ingest-")
+    feeds = {log: os.path.join(root, "feed", log) for log in LOG_NAMES}
+    landed = {log: read_landing(spark, small_dir, log) for log in LOG_NAMES}
+    for part in range(2):  # lines of the same hour land in different batches
+        for log, feed in feeds.items():
+            landed[log].where(f"line_id % 2 = {part}").write.mode("append").parquet(feed)
+        jobs.ingest_monitor_stream(spark, feeds, os.path.join(root, "monitor"), os.path.join(root, "checkpoint"))
+    rows = jobs.ingest_monitor_table(spark, os.path.join(root, "monitor")).collect()
+    assert len({(r.log, r.arrival_hour) for r in rows}) == len(rows)
+    assert all(r.accepted + r.rejected == r.lines for r in rows)
+    for log, lines in landed.items():
+        assert sum(r.lines for r in rows if r.log == log) == lines.count()
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
