@@ -13,7 +13,8 @@ Exactly-once output comes from three sinks:
     every key in its own lines; readers merge a key's rows (kept session rows,
     per-session ad and order totals, carts), so no state is held between batches;
   * stored visits, from which each micro-batch counts the minutes it touches
-    again (active visitors), so no state is held between batches;
+    again (active visitors) or the hours that became final (hourly sessions),
+    so no state is held between batches;
   * small complete-mode aggregates (per site and ad) rewritten by
     ``foreachBatch``; both are idempotent when a batch replays.
 """
@@ -349,16 +350,42 @@ def hourly_sessions_stream(
 
     Session lines are counted once per ssid per start hour; an hour is
     finalised and appended once the watermark (latest start minus
-    ``delay``) has passed its end, and lines for a finalised hour are
-    dropped."""
-    rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "sessions"), "sessions")
-    timed = rows.withColumn("start_ts", F.timestamp_seconds("start_s")).withWatermark("start_ts", delay)
-    counts = (
-        timed.dropDuplicatesWithinWatermark(["ssid"])
-        .groupBy(F.window("start_ts", "1 hour").alias("w"), "site_id")
-        .agg(F.count("*").alias("sessions"))
-        .select(
-            hour_label(F.unix_seconds(F.col("w.start"))).alias("start_hour"), "site_id", "sessions"
-        )
-    )
-    _run([_append(counts, out_path, checkpoint, "hourly_sessions")])
+    ``delay``) has passed its end, and lines that start before the watermark
+    of the earlier batches are dropped.
+
+    Each batch stores its sessions below ``out_path``/starts, and an hour is counted from
+    there when it is final. Nothing is held in memory between batches, and a replayed batch
+    writes the same folders."""
+    rows = clean.accepted(clean.parse_log(read_feed(spark, feed), "sessions"), "sessions", only=("ssid", "site_id", "start_s"))
+    starts, latest, hours = (os.path.join(out_path, part) for part in ("starts", "latest", "hours"))
+    epoch = "TIMESTAMP_NTZ'1970-01-01'"
+    delay_s = spark.sql(f"SELECT timestampdiff(SECOND, {epoch}, {epoch} + INTERVAL '{delay}')").first()[0]
+
+    def watermark(session: SparkSession, upto: int) -> int:
+        """The watermark after batch ``upto``; 0 before the first."""
+        if upto < 0:
+            return 0
+        seen = session.read.parquet(latest).where(F.col(BATCH) <= upto).agg(F.max("start_s")).first()[0]
+        return max((seen or 0) - delay_s, 0)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, part = batch.sparkSession, f"{BATCH}={batch_id}"
+        before = watermark(session, batch_id - 1)
+        on_time = batch.where(F.col("start_s") > before).distinct()
+        # In time order, so that later batches read only the parts near the hours they finalise.
+        on_time.sortWithinPartitions("start_s").write.mode("overwrite").parquet(os.path.join(starts, part))
+        new = session.read.parquet(os.path.join(starts, part))
+        new.agg(F.max("start_s").alias("start_s")).write.mode("overwrite").parquet(os.path.join(latest, part))
+        after = watermark(session, batch_id)
+        final = (F.col("start_s") >= before // 3600 * 3600) & (F.col("start_s") < after // 3600 * 3600)
+        ended = session.read.parquet(starts).where(final & (F.col(BATCH) <= batch_id)).drop(BATCH).distinct()
+        counts = ended.groupBy(hour_label(F.col("start_s")).alias("start_hour"), "site_id").agg(F.count("*").alias("sessions"))
+        counts.write.mode("overwrite").parquet(os.path.join(hours, part))
+
+    query = rows.writeStream.option("checkpointLocation", checkpoint).queryName("hourly_sessions").foreachBatch(write)
+    _run([query.trigger(availableNow=True).start()])
+
+
+def hourly_sessions_table(spark: SparkSession, path: str) -> DataFrame:
+    """Sessions per start hour and site, of the hours that are final."""
+    return spark.read.parquet(os.path.join(path, "hours")).drop(BATCH).orderBy("start_hour", "site_id")

@@ -109,3 +109,25 @@ def test_ingest_counts_add_up_over_batches_without_state(spark, small_dir):
     for log, lines in landed.items():
         assert sum(r.lines for r in rows if r.log == log) == lines.count()
     assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
+
+
+def test_hours_are_final_behind_the_watermark(spark):
+    # Made-up sessions, by start hour and minute; each inner list lands as one batch.
+    def line(visitor, hour, minute=0):
+        start = 1704067200 + hour * 3600 + minute * 60
+        return '{"st":%d,"browser":"Chrome","gr":1,"source":"web","ssid":"%s:1:%d"}' % (start, visitor, start)
+
+    root = tempfile.mkdtemp(prefix="sessionlens-hourly-")
+    batches = [
+        [line("a", 0), line("a", 0), line("b", 1), line("c", 2, 20), line("d", 8, 30)],  # watermark 02:30: hours 0 and 1 are final
+        [line("a", 0), line("late", 1), line("late", 2, 10), line("c", 2, 20), line("e", 2, 40), line("f", 9)],  # 03:00: hour 2 is
+        [line("late", 2, 50), line("g", 3, 10)],  # nothing new is
+    ]
+    found = []
+    for i, rows in enumerate(batches):
+        folder = write_landing(spark, os.path.join(root, f"part{i}"), {"sessions": rows})
+        read_landing(spark, folder, "sessions").write.mode("append").parquet(os.path.join(root, "feed"))
+        jobs.hourly_sessions_stream(spark, os.path.join(root, "feed"), os.path.join(root, "hourly"), os.path.join(root, "checkpoint"))
+        found.append([(r.start_hour[11:13], r.sessions) for r in jobs.hourly_sessions_table(spark, os.path.join(root, "hourly")).collect()])
+    assert found == [[("00", 1), ("01", 1)], [("00", 1), ("01", 1), ("02", 2)], [("00", 1), ("01", 1), ("02", 2)]]
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
