@@ -11,27 +11,29 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, Interaction, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.operators.sessions import session_facts_detail
 from sessionlens.schemas import FEATURES
 
 _MEANS = [f"x{i}" for i in range(1, len(FEATURES) + 1)]
 _CATEGORIES = ["ad", "gr", "site_id", "browser"]
 
 
-def session_inputs(facts: DataFrame, features: DataFrame) -> DataFrame:
+def _sums() -> list[Column]:
+    return [F.sum(f).alias(f"s{i}") for i, f in enumerate(FEATURES, 1)]
+
+
+def _means(rows: str) -> list[Column]:
+    return [F.try_divide(f"s{i}", rows).alias(m) for i, m in enumerate(_MEANS, 1)]
+
+
+def session_inputs(sessions: DataFrame, features: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per session: mean of each feature over its rows (NULL without
-    feature rows), dimensions, start time and label."""
-    sums = features.groupBy("ssid").agg(
-        F.count("*").alias("rows"), *[F.sum(f).alias(f"s{i}") for i, f in enumerate(FEATURES, 1)]
-    )
-    return facts.join(sums, "ssid", "left").select(
-        "ssid",
-        "start_s",
-        *_CATEGORIES,
-        *[(F.col(f"s{i}") / F.col("rows")).alias(f"x{i}") for i in range(1, len(FEATURES) + 1)],
-        F.col("converted").cast("double").alias("label"),
+    feature rows), dimensions, start time and label. Reads each table once."""
+    return session_facts_detail(sessions, features, orders, _sums()).select(
+        "ssid", "start_s", *_CATEGORIES, *_means("n_features"), F.col("converted").cast("double").alias("label")
     )
 
 

@@ -92,3 +92,15 @@ def test_flagship_plan_is_jvm_side_and_pruned(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
     assert plan.count("parseJson") == 3
+
+
+def test_model_inputs_parse_each_log_once(spark, small_dir, monkeypatch):
+    plans = []
+    stored = analysis._stored
+    monkeypatch.setattr(analysis, "_stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df))
+    rows = {r.ssid: r for r in analysis._model_inputs(spark, small_dir).collect()}
+    assert plans[0].count("Generate explode") == 3
+    bought, silent = rows["u5:1:1704071000"], rows["u3:2:1704070800"]
+    assert (bought.x1, bought.x2, bought.ad, bought.label) == (2.0, 60.0, 2, 1.0)
+    assert (silent.x1, silent.x4, silent.ad, silent.label) == (None, None, -3, 1.0)
+    assert len(rows) == 5
