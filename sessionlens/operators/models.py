@@ -37,6 +37,13 @@ def session_inputs(sessions: DataFrame, features: DataFrame, orders: DataFrame)
     )
 
 
+def session_means(sessions: DataFrame, features: DataFrame) -> DataFrame:
+    """The site and the mean of each feature of every session that has feature rows."""
+    sums = features.groupBy("ssid").agg(F.min("site_id").alias("site_id"), F.count("*").alias("rows"), *_sums())
+    known = sessions.select("ssid").distinct()
+    return sums.join(known, "ssid", "left_semi").select("ssid", "site_id", *_means("rows"))
+
+
 def _design(categories: list[str]) -> list:
     """Stages turning feature means and categories into one vector: missing
     means become 0 with a has-features flag; categories are one-hot coded,

@@ -104,3 +104,9 @@ def test_model_inputs_parse_each_log_once(spark, small_dir, monkeypatch):
     assert (bought.x1, bought.x2, bought.ad, bought.label) == (2.0, 60.0, 2, 1.0)
     assert (silent.x1, silent.x4, silent.ad, silent.label) == (None, None, -3, 1.0)
     assert len(rows) == 5
+
+    clustered = analysis.session_clusters(spark, small_dir).collect()
+    assert plans[1].count("Generate explode") == 2  # orders tell nothing about clusters
+    assert {(r.ssid, r.site_id, r.x1) for r in clustered} == {
+        ("u1:1:1704067200", 1, 1.0), ("u2:1:1704070799", 1, 2.0), ("u4:2:1704070900", 2, 0.5), ("u5:1:1704071000", 1, 2.0)
+    }
