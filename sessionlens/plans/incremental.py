incremental_report_refresh: leave the rows of an hour in the tasks that read them

Symptom: Rebuilding the touched start hours spilled to disk: rows were shuffled by start hour, so a busy hour was sorted whole in one task.
Evidence: Event log over 2.2 million log lines, 6 cores and 1.2 GB of heap: both spilling stages sorted what the shuffle by hour had dealt. Every task also wrote a file for every hour, and raw lines with their file names were cached in memory.
Fix: Send the short list of touched hours to the readers, which then open only those hours' folders. Rebalance clean rows by hour before they are written, with a size limit for each task. Keep only clean columns of the new lines, on disk.
Effect: at 1 GB of input CPU 4558 -> 2116 s, shuffle 8.79 -> 8.13 GB, spill 0.34 -> 0.00 GB, read 35.62 -> 8.94 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 705 -> 340 MB; at 6 GB of input CPU 9662 -> 5567 s, shuffle 56.75 -> 48.56 GB, spill 3.42 -> 0.00 GB, read 209.08 -> 53.21 GB, longest task 70 -> 26 s, peak JVM execution memory of a task 1879 -> 705 MB; with hot keys, at 1 GB of input CPU 4477 -> 1558 s, shuffle 8.79 -> 8.13 GB, spill 0.37 -> 0.00 GB, read 35.61 -> 8.94 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 340 MB.

@@ -9,7 +9,9 @@ Layout below ``state_dir``, each run in folders of its own number:
 A run takes the landing lines that no finished run has, writes their clean
 rows, finds the start hours they touch, rebuilds just those hours from the
 stored clean rows (partition pruning reads only those hours) and replaces
-them in the report with a dynamic partition overwrite. Every row of a session
+them in the report with a dynamic partition overwrite. The touched hours, a short
+list, go to every task, so that the rows of a busy hour stay in the many tasks
+that read them. Every row of a session
 carries its start hour in the session key, so no session spans two hours. A
 run that finds no new lines writes nothing. If a run stops anywhere before
 its mark, the next one has the same number: it overwrites what was left, takes
@@ -19,13 +21,15 @@ the same lines in again, and rebuilds the same hours.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import clean, reports
 from sessionlens.operators.sessions import session_facts_detail
-from sessionlens.schemas import LOG_NAMES, REPORT_KEYS
+from sessionlens.schemas import CLEAN_COLUMNS, LOG_NAMES, REPORT_KEYS
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -42,38 +46,39 @@ def _finished_runs(spark: SparkSession, state_dir: str) -> int:
     return run
 
 
+def _of_touched_hours(rows: dict[str, DataFrame], run: int) -> dict[str, DataFrame]:
+    """The stored clean rows of all runs up to ``run``, in the start hours for which that run has rows."""
+    hours = [df.filter(F.col("run") == run).select("start_hour") for df in rows.values()]
+    touched = F.broadcast(reduce(DataFrame.unionByName, hours).distinct())
+    return {log: df.filter(F.col("run") <= run).drop("run").join(touched, "start_hour", "left_semi") for log, df in rows.items()}
+
+
 def refresh_report(spark: SparkSession, landing: dict[str, DataFrame], state_dir: str) -> int:
     """Take in the unprocessed landing lines; return how many there were."""
     run = _finished_runs(spark, state_dir)
     new_parsed = {}
     n_new = 0
     for log in LOG_NAMES:
-        lines = landing[log]
+        lines = landing[log].select("line_id", "line")
         if run:
             done = spark.read.parquet(os.path.join(state_dir, "processed", log)).filter(F.col("run") < run)
             lines = lines.join(done.select("line_id"), "line_id", "left_anti")
-        new_parsed[log] = clean.parse_log(lines, log).persist()
+        new_parsed[log] = clean.parse_log(lines, log).select(*CLEAN_COLUMNS[log], "reason").persist(StorageLevel.DISK_ONLY)
         n_new += new_parsed[log].count()
     try:
         if n_new == 0:
             return 0
-        touched = None
+        stored = {}
         for log in LOG_NAMES:
             rows = clean.accepted(new_parsed[log], log)
-            rows.write.mode("overwrite").partitionBy("start_hour").parquet(
-                os.path.join(state_dir, "clean", log, f"run={run}")
-            )
-            hours = rows.select("start_hour")
-            touched = hours if touched is None else touched.unionByName(hours)
-        touched = touched.distinct()
-
-        def seen(log: str) -> DataFrame:
             path = os.path.join(state_dir, "clean", log)
-            schema = clean.accepted(new_parsed[log], log).schema
-            rows = spark.read.schema(schema.add("run", "integer")).parquet(path)
-            return rows.filter(F.col("run") <= run).drop("run").join(touched, "start_hour", "left_semi")
-
-        facts = session_facts_detail(seen("sessions"), seen("features"), seen("orders"))
+            # An hour goes to one file, or to several of bounded size when it is busy.
+            rows.hint("rebalance", "start_hour").write.mode("overwrite").partitionBy("start_hour").parquet(
+                os.path.join(path, f"run={run}")
+            )
+            stored[log] = spark.read.schema(rows.schema.add("run", "integer")).parquet(path)
+        seen = _of_touched_hours(stored, run)
+        facts = session_facts_detail(seen["sessions"], seen["features"], seen["orders"])
         part = reports.conversion_report(facts)
         (
             part.write.mode("overwrite")
