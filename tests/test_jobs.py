@@ -164,3 +164,20 @@ def test_upsert_and_diff(spark, small_dir):
     assert status[("2024-01-01 01:00", "IE")] == "changed"
     assert status[("2023-12-31 23:00", "Safari")] == "removed"
     assert status[("2024-01-01 01:00", "NA")] == "added"
+
+
+def test_cleaning_reads_each_line_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(line):
+        read.add(1)
+        return line
+
+    # Made-up lines: one good, one cut short, one empty, one without text, and the good one again under its id.
+    good = '{"st":1704067210,"browser":"Chrome","gr":1,"source":"web","ssid":"u1:1:1704067200"}'
+    lines = [(1, good), (2, good[:20]), (3, ""), (4, None), (1, good)]
+    landing = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(seen), "line_id long, line string")
+    folder = jobs.write_clean_tables(spark, {"sessions": landing}, str(tmp_path))
+    assert read.value == len(lines)
+    assert [r.line_id for r in spark.read.parquet(f"{folder}/sessions").collect()] == [1, 1]
+    assert sorted(r.line_id for r in spark.read.parquet(f"{folder}/rejects").collect()) == [2, 3, 4]
