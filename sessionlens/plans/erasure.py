@@ -54,14 +54,17 @@ def erase_visitors(spark: SparkSession, data_dir: str, visitors: DataFrame, out_
     for log, table in LOG_TABLES.items():
         lines = read_landing(spark, data_dir, log)
         found = _lines_holding(search, lines, log, parse_all).persist(StorageLevel.DISK_ONLY)
+        # The lines meet the found ids once; what is written and counted is taken from this result.
+        marked = lines.join(found.withColumn("erased", F.lit(True)), "line_id", "left").persist(StorageLevel.DISK_ONLY)
         try:
-            erased = found.count()
-            gone = clean.parse_log(lines.select("line_id", "line").join(found, "line_id", "left_semi"), log)
-            rejects = gone.agg(F.count_if(F.col("reason").isNotNull())).first()[0]  # a filter would be moved before the join
-            storage.write_table(lines.join(found, "line_id", "left_anti").select(*lines.columns), table_path(new.folder, table))
+            storage.write_table(marked.where("erased IS NULL").select(*lines.columns), table_path(new.folder, table))
+            erased, before = found.count(), marked.count()
+            gone = clean.parse_log(marked.where("erased").select("line_id", "line"), log)
+            rejects = gone.agg(F.count_if(F.col("reason").isNotNull())).first()[0]
         finally:
+            marked.unpersist()
             found.unpersist()
-        before, kept = lines.count(), read_landing(spark, new.folder, log, spread=False).count()
+        kept = read_landing(spark, new.folder, log, spread=False).count()
         if erased + kept != before:
             raise RuntimeError(f"{log}: {before} lines, but {erased} erased and {kept} kept; previous tables kept")
         counts.append((log, before, erased, rejects, kept))

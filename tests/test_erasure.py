@@ -103,3 +103,39 @@ def test_search_finds_names_of_any_length_and_letters(spark):
     assert found == {i for i, t in enumerate(texts) if t and any(n in t for n in names)}
     with pytest.raises(ValueError):
         NameSearch(spark.createDataFrame([("",)], "name string"))
+
+
+def test_a_log_is_read_once_to_erase_and_count(spark, logs, monkeypatch):
+    read, original = spark.sparkContext.accumulator(0), erasure.read_landing
+
+    def counted(spark, folder, log, **options):
+        lines = original(spark, folder, log, **options)
+        if folder != logs or log != "sessions":
+            return lines
+
+        def seen(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(lines.collect(), 1).map(seen), lines.schema)
+
+    monkeypatch.setattr(erasure, "read_landing", counted)
+    listed = spark.createDataFrame([("ab7",)], "visitor string")
+    counts = erasure.erase_visitors(spark, logs, listed, tempfile.mkdtemp(prefix="sessionlens-erased-")).collect()
+    assert tuple(counts[0]) == ("sessions", 4, 2, 0, 2)
+    assert read.value <= 3 * 4  # two searches, of the texts and of lines with escapes, then the erasure
+
+
+def test_missing_texts_stay_and_repeated_ids_of_erased_lines_stop_the_run(spark):
+    # Made-up lines. A line without text holds nobody.
+    def erase(rows):
+        folder = write_landing(spark, tempfile.mkdtemp(prefix="sessionlens-erase-"), {"sessions": [], "orders": [], "features": []})
+        events = spark.createDataFrame(rows, "line_id long, line string").selectExpr("line_id", "'f' AS file", "timestamp'2024-01-01' AS received_at", "line")
+        events.write.parquet(os.path.join(folder, "event_log.parquet"))
+        listed = spark.createDataFrame([("ab7",)], "visitor string")
+        return erasure.erase_visitors(spark, folder, listed, tempfile.mkdtemp(prefix="sessionlens-erased-")).collect()
+
+    gone, other = _event("ab7:1:1704067200"), _event("cd1:1:1704067200")
+    assert tuple(erase([(1, gone), (2, None), (3, other), (3, other)])[3]) == ("events", 4, 1, 0, 3)
+    with pytest.raises(RuntimeError, match="previous tables kept"):
+        erase([(1, gone), (1, gone), (2, other)])
